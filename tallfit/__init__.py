@@ -15,3 +15,19 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Let Python workers run this package's kernels without installing it.
+
+    Functions defined here are pickled by value, so executors only need PySpark and
+    NumPy/pandas/Arrow, not a copy of this package on their path.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
