@@ -49,3 +49,16 @@ def all_finite(vector: Column) -> Column:
 def format_fixed4(vector: Column) -> Column:
     """Comma-joined values with exactly four decimals, rounded half-even."""
     return F.array_join(F.transform(vector, lambda v: F.format_number(v, "0.0000")), ",")
+
+
+def center_distances(features: Column, centers: Column) -> Column:
+    """Euclidean distance from ``features`` to each center of an ``array<array<double>>``.
+
+    Retired (NULL) centers and centers of another length give NULL entries.
+    """
+    return F.transform(centers, lambda c: euclidean(features, c))
+
+
+def nearest_index(distances: Column) -> Column:
+    """0-based index of the smallest non-NULL distance; the first one on ties."""
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
