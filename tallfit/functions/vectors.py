@@ -48,7 +48,9 @@ def all_finite(vector: Column) -> Column:
 
 def format_fixed4(vector: Column) -> Column:
     """Comma-joined values with exactly four decimals, rounded half-even."""
-    return F.array_join(F.transform(vector, lambda v: F.format_number(v, "0.0000")), ",")
+    return F.array_join(
+        F.transform(vector, lambda v: F.call_function("format_number", v, F.lit("0.0000"))), ","
+    )
 
 
 def center_distances(features: Column, centers: Column) -> Column:
