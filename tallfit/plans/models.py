@@ -106,3 +106,15 @@ def saved_model_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.select("model_id", "dataset_id").join(per_model, "model_id", "left").select(
         "model_id", "dataset_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "mse"
     )
+
+
+# Reference SQL (DuckDB) for the registry: latest version per data set and version count.
+UPSERT_MODEL_REGISTRY_SQL = """
+WITH r AS (
+    SELECT dataset_id, model_id, saved_at,
+           row_number() OVER (PARTITION BY dataset_id ORDER BY saved_at DESC, model_id DESC) AS rk,
+           count(DISTINCT model_id) OVER (PARTITION BY dataset_id) AS versions
+    FROM linear_models
+)
+SELECT dataset_id, model_id, saved_at, versions FROM r WHERE rk = 1
+"""

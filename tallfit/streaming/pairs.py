@@ -260,3 +260,16 @@ def daily_fit_upsert(
         version += 1
         day = end
     return target
+
+
+# Reference SQL (DuckDB) for the late-row report (hours and days in UTC).
+STREAM_LATE_ROW_REPORT_SQL = """
+WITH o AS (
+    SELECT DISTINCT obs_id, dataset_id, timezone('UTC', observed_at) AS obs, timezone('UTC', received_at) AS rec
+    FROM observations
+)
+SELECT dataset_id, CAST(obs AS DATE) AS day, count(*) AS n_rows,
+       sum(CASE WHEN rec > date_trunc('hour', obs) + INTERVAL 3 HOUR THEN 1 ELSE 0 END) AS late,
+       max((epoch_us(rec) - epoch_us(obs)) / 1e6) AS max_delay_seconds
+FROM o GROUP BY dataset_id, CAST(obs AS DATE)
+"""
