@@ -31,7 +31,6 @@ OBS_COLUMNS = ["obs_id", "dataset_id", "observed_at", "received_at", "x", "y"]
 
 # Readings are kept for their hourly window when they arrive within this delay after it.
 ALLOWED_LATENESS = "2 hours"
-_LATENESS_SECONDS = 2 * 3600
 
 
 def _moments(df: DataFrame, *keys) -> DataFrame:
@@ -53,10 +52,6 @@ def _fits(moments: DataFrame, *keys) -> DataFrame:
     return with_statistics(with_coefficients(moments)).select(*keys, "n", "slope", "intercept", "r2")
 
 
-def _obs_schema(spark: SparkSession, data_dir: str) -> T.StructType:
-    return read_table(spark, data_dir, "observations", *OBS_COLUMNS).schema
-
-
 def _snapshot_writer(sink_dir: str, keys: list[str], incremental: bool):
     """foreachBatch function keeping ``sink_dir/batch=<id>`` snapshots of keyed rows."""
 
@@ -209,7 +204,7 @@ def stream_late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stream and UTC day: readings, readings too late for their hourly window, worst delay."""
     obs = read_table(spark, data_dir, "observations", "obs_id", "dataset_id", "observed_at", "received_at")
     rows = _window_rows(obs.dropDuplicates(["obs_id"]))
-    delay = F.col("received_at").cast("double") - F.col("observed_at").cast("double")
+    delay = (F.unix_micros("received_at") - F.unix_micros("observed_at")) / F.lit(1e6)
     return rows.groupBy("dataset_id", F.to_date("observed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum((~F.col("on_time")).cast("long")).alias("late"),
