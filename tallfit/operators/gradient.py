@@ -9,8 +9,9 @@ Recurrence, per model with ``m`` training rows::
 
 Each iteration is one Spark job over the cached training rows. A ``mapInArrow``
 kernel reduces every task's rows to one partial gradient and squared error per model
-it touches (NumPy matrix products over Arrow batches); a grouped sum over
-``(model, coordinate)`` merges the partials, and the driver receives only
+it touches (NumPy matrix products over Arrow batches); the partials are merged by
+``tallfit.operators.partials`` (taken as they are when provably few, else summed
+over ``(model, coordinate)`` on the executors), and the driver keeps only
 ``models x p`` numbers, which it uses to take the step. Many models (data sets, step
 sizes, folds) advance in the same pass: a row feeds every live model of its group.
 
@@ -32,6 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallfit.operators.partials import merge_partials, task_count
+
 _PARTIAL_SCHEMA = T.StructType(
     [
         T.StructField("model", T.IntegerType()),
@@ -106,22 +109,11 @@ def gradient_pass(rows: DataFrame, live: dict[int, GdModel]) -> dict[int, tuple[
     for i, m in live.items():
         weights.setdefault(m.group, []).append((i, m.weights))
     partial = rows.mapInArrow(_partial_kernel(weights, to_arrow_schema(_PARTIAL_SCHEMA)), _PARTIAL_SCHEMA)
-    # Merge per-task partials as one row per (model, coordinate); coordinate -2 carries
-    # the row count and -1 the squared error. Partial sums happen map-side.
-    stacked = F.concat(F.array(F.col("n").cast("double"), F.col("sse")), F.col("grad"))
-    long = partial.select("model", F.posexplode(stacked).alias("j", "g"))
-    merged = long.groupBy("model", "j").agg(F.sum("g").alias("g")).collect()
-    out: dict[int, tuple[int, float, np.ndarray]] = {}
-    sums: dict[int, dict[int, float]] = {}
-    for row in merged:
-        sums.setdefault(row["model"], {})[row["j"]] = row["g"]
-    for model, values in sums.items():
-        grad = np.zeros(len(live[model].weights))
-        for j, g in values.items():
-            if j >= 2:
-                grad[j - 2] = g
-        out[model] = (int(values[0]), values[1], grad)
-    return out
+    # Coordinate 0 carries the row count and 1 the squared error.
+    stacked = partial.select("model", F.concat(F.array(F.col("n").cast("double"), F.col("sse")), F.col("grad")).alias("v"))
+    width = 2 + max(len(m.weights) for m in live.values())
+    merged = merge_partials(stacked, ["model"], "v", task_count(rows) * len(live), width)
+    return {k[0]: (int(round(v[0])), float(v[1]), v[2:]) for k, v in merged.items()}
 
 
 def _norm(v: np.ndarray) -> float:

@@ -6,9 +6,10 @@ iteration is one Spark job over the cached points:
 * a ``mapInArrow`` kernel labels each point of a task with the nearest live center of
   every run of its group and accumulates, per (run, cluster), the count, the summed
   squared and unsquared distances and the coordinate sums;
-* a grouped sum over (run, cluster, coordinate) merges the tasks' partial sums
-  (partial aggregation first, so a group holding a third of all points spreads over
-  all tasks and never lands in one);
+* the tasks' partial sums are merged (``tallfit.operators.partials``): collected as
+  they are when their count is provably small, else by a grouped sum over (run,
+  cluster, coordinate) with partial aggregation. A group holding a third of all
+  points spreads over all tasks and never lands in one;
 * the driver receives ``runs x k x (d + 3)`` numbers, replaces each center by the
   mean of its points and tests convergence.
 
@@ -38,6 +39,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallfit.operators.partials import merge_partials, task_count
+
 RETIRE = "retire"
 KEEP = "keep"
 
@@ -153,14 +156,11 @@ def cluster_stats(points: DataFrame, runs: list[KMeansRun], dims: dict) -> dict:
         by_group.setdefault(r.group, []).append((r.run, mat, live))
     kernel = _lloyd_kernel(by_group, to_arrow_schema(_PARTIAL_SCHEMA))
     partial = points.mapInArrow(kernel, _PARTIAL_SCHEMA)
-    long = partial.select("run", "cluster", F.posexplode("stats").alias("j", "v"))
-    merged = long.groupBy("run", "cluster", "j").agg(F.sum("v").alias("v")).collect()
-    raw: dict = {}
-    for row in merged:
-        raw.setdefault((row["run"], row["cluster"]), {})[row["j"]] = row["v"]
+    keys = sum(len(r.centers) for r in runs)
+    width = 3 + max((dims[r.group] for r in runs), default=0)
+    merged = merge_partials(partial, ["run", "cluster"], "stats", task_count(points) * keys, width)
     out = {}
-    for key, values in raw.items():
-        vec = np.array([values[j] for j in range(len(values))])
+    for key, vec in merged.items():
         out[key] = (int(round(vec[0])), float(vec[1]), float(vec[2]), vec[3:])
     return out
 
