@@ -236,15 +236,18 @@ def daily_fit_upsert(
     while day <= last:
         end = day + dt.timedelta(days=batch_days)
         batch = obs.where((F.to_date("received_at") >= F.lit(day)) & (F.to_date("received_at") < F.lit(end)))
-        try:
-            seen = spark.read.parquet(store).select("obs_id")
-        except Exception:
-            seen = spark.createDataFrame([], "obs_id bigint")
-        batch.dropDuplicates(["obs_id"]).join(seen, "obs_id", "left_anti").write.mode("append").parquet(store)
         touched = bounded_broadcast(
             batch.select("dataset_id", F.to_date("observed_at").alias("day")).distinct()
         )
-        received = spark.read.parquet(store).withColumn("day", F.to_date("observed_at"))
+        try:
+            # Copies of a reading share its day, so only touched days need checking.
+            seen = spark.read.parquet(store).join(touched, ["dataset_id", "day"], "left_semi").select("obs_id")
+        except Exception:
+            seen = spark.createDataFrame([], "obs_id bigint")
+        fresh_rows = batch.dropDuplicates(["obs_id"]).join(seen, "obs_id", "left_anti")
+        fresh_rows.withColumn("day", F.to_date("observed_at")).write.mode("append").partitionBy("day").parquet(store)
+        # The store is partitioned by day, so the join below reads only touched days.
+        received = spark.read.parquet(store)
         fresh = simple_regression(
             received.join(touched, ["dataset_id", "day"]), "x", "y", by=["dataset_id", "day"], residual_pass=False
         ).select("dataset_id", "day", "n", "slope", "intercept", "r2")
