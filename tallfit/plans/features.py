@@ -92,17 +92,6 @@ def per_feature_simple_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.select("dataset_id", "feature", "n", "slope", "intercept", "r2")
 
 
-def _holdout_mse(train: DataFrame, test: DataFrame, by: list[str]) -> DataFrame:
-    """Fit on ``train`` per group, score ``test``: n_train, n_test, mse (NULL if no fit)."""
-    models = bounded_broadcast(ols_models(train, by))
-    scored = predict(test, models, by)
-    err = scored.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg((F.col("fitted") - F.col("label")) ** 2).alias("mse"),
-    )
-    return err.join(models.select(*by, F.col("n").alias("n_train"), "status"), by, "left")
-
-
 def ols_kfold_error(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Out-of-sample error of the least-squares fit per feature data set, by k-fold.
 
@@ -130,6 +119,25 @@ def ols_kfold_error(spark: SparkSession, data_dir: str, folds: int = 5) -> DataF
     )
 
 
+def ols_coefficient_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard error and t statistic of every coefficient, per feature data set.
+
+    From the same QR fit as the report: ``Cov(b) = s2 (R'R)^-1`` with
+    ``s2 = sse / (n - p - 1)``; NULL when no degree of freedom is left.
+    Rank-deficient data sets give no rows.
+    """
+    records = ingest_feature_lines(spark, data_dir)
+    models = ols_models(records, ["dataset_id"]).where(F.col("status") == OK)
+    z = F.posexplode(F.arrays_zip(F.col("coefficients").alias("c"), F.col("std_errors").alias("s")))
+    rows = models.select("dataset_id", "n", F.size("coefficients").alias("_terms"), z.alias("term", "v"))
+    return rows.select(
+        "dataset_id", F.col("term").cast("int").alias("term"),
+        F.col("v.c").alias("coefficient"), F.col("v.s").alias("std_error"),
+        F.try_divide(F.col("v.c"), F.col("v.s")).alias("t_stat"),
+        (F.col("n") - F.col("_terms")).cast("bigint").alias("df"),
+    )
+
+
 def _single_model(models: DataFrame) -> DataFrame:
     row = models.select("status").first()
     if row is None or row["status"] != OK:

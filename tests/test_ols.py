@@ -77,3 +77,23 @@ def test_multiple_regression_report_skips_twin_columns(spark, sf001):
     rows = features.multiple_regression_report(spark, sf001).collect()
     sets = {r["dataset_id"] for r in rows}
     assert 320023 not in sets and {320004, 320011} <= sets
+
+
+def test_coefficient_errors_match_numpy(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(120, 3))
+    y = x @ np.array([1.0, -1.0, 0.5]) + 2 + rng.normal(size=120)
+    rows = [(0, xi.tolist(), float(yi)) for xi, yi in zip(x, y)]
+    m = _models(spark, rows, parts=3)[0]
+    a = np.hstack([np.ones((120, 1)), x])
+    coef, res, *_ = np.linalg.lstsq(a, y, rcond=None)
+    cov = float(res[0]) / (120 - 4) * np.linalg.inv(a.T @ a)
+    assert m["std_errors"] == pytest.approx(np.sqrt(np.diag(cov)), rel=1e-8)
+
+
+def test_coefficient_errors_of_one_feature_equal_simple_errors(spark):
+    rows = [(0, [float(x)], 3.0 * x - 2.0 + ((x * 7) % 5)) for x in range(50)]
+    m = _models(spark, rows)[0]
+    df = spark.createDataFrame([(r[1][0], r[2]) for r in rows], "x double, y double")
+    s = simple_regression(df, "x", "y", residual_pass=True).first()
+    assert m["std_errors"] == pytest.approx([s["se_intercept"], s["se_slope"]], rel=1e-8)

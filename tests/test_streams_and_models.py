@@ -48,3 +48,32 @@ def test_stream_sink_holds_each_point_once(spark, sf0001):
 def test_registry_matches_sql(spark, sf001):
     got = models.upsert_model_registry(spark, sf001).collect()
     assert_same_rows(got, duckdb_rows(sf001, models.UPSERT_MODEL_REGISTRY_SQL), ["dataset_id"])
+
+
+def test_windowed_stream_equals_batch_rule(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tallfit.operators.simple import simple_regression
+
+    obs = spark.read.parquet(f"{sf001}/observations.parquet").dropDuplicates(["obs_id"])
+    start = F.date_trunc("hour", "observed_at")
+    kept = obs.where(
+        (F.col("received_at") <= start + F.expr("INTERVAL 3 HOURS")) & F.col("x").isNotNull() & F.col("y").isNotNull()
+    ).withColumn("window_start", start)
+    want = simple_regression(kept, "x", "y", by=["dataset_id", "window_start"], residual_pass=False).select(
+        "dataset_id", "window_start", "n", "slope", "intercept"
+    )
+    got = stream_pairs.stream_windowed_fit(spark, sf001)
+    assert_same_rows(got.collect(), [r.asDict() for r in want.collect()], ["dataset_id", "window_start"], rel=1e-9)
+
+
+def test_stream_labels_equal_batch_labels(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from tallfit.plans import clustering
+
+    sets = clustering.CenterSets(spark, sf0001, 5)
+    usable = list(sets.usable())
+    batch = clustering.nearest_center_assignment(spark, sf0001).where(F.col("set_id").isin(usable))
+    streamed = stream_points.stream_assign_points(spark, sf0001)
+    assert_same_rows(streamed.collect(), [r.asDict() for r in batch.collect()], ["set_id", "point_id"], rel=0)
