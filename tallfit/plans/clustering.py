@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallfit.functions.hashing import seeded_uniform
+from tallfit.functions.timeutil import utc_instant
 from tallfit.functions.vectors import center_distances, euclidean, nearest_index
 from tallfit.operators.joins import bounded_broadcast
 from tallfit.operators.kmeans import (
@@ -380,7 +381,7 @@ def kmeans_assign_new_points(
     """
     out_dir = out_dir or new_output_dir(spark, "kmeans_model")
     pts = valid_points(spark, data_dir)
-    before = F.col("loaded_at") < F.to_timestamp(F.lit(cutoff))
+    before = F.col("loaded_at") < utc_instant(cutoff)
     _, runs = _fit_given_sets(spark, data_dir, k=k, points=pts.where(before))
     final_centers_frame(spark, runs).write.mode("overwrite").parquet(f"{out_dir}/model")
     model = spark.read.parquet(f"{out_dir}/model")

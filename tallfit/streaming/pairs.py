@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallfit.functions.timeutil import utc_day, utc_hour_start
 from tallfit.operators.joins import bounded_broadcast
 from tallfit.operators.simple import simple_regression, with_coefficients, with_statistics
 from tallfit.session import new_output_dir
@@ -148,7 +149,7 @@ def stream_pair_fit_restart(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def _window_rows(rows: DataFrame) -> DataFrame:
-    start = F.date_trunc("hour", F.col("observed_at"))
+    start = utc_hour_start("observed_at")
     return rows.withColumn("window_start", start).withColumn(
         "on_time",
         F.col("received_at") <= start + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {ALLOWED_LATENESS}"),
@@ -205,7 +206,7 @@ def stream_late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = read_table(spark, data_dir, "observations", "obs_id", "dataset_id", "observed_at", "received_at")
     rows = _window_rows(obs.dropDuplicates(["obs_id"]))
     delay = (F.unix_micros("received_at") - F.unix_micros("observed_at")) / F.lit(1e6)
-    return rows.groupBy("dataset_id", F.to_date("observed_at").alias("day")).agg(
+    return rows.groupBy("dataset_id", utc_day("observed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum((~F.col("on_time")).cast("long")).alias("late"),
         F.max(delay).alias("max_delay_seconds"),
@@ -237,7 +238,7 @@ def daily_fit_upsert(
         end = day + dt.timedelta(days=batch_days)
         batch = obs.where((F.to_date("received_at") >= F.lit(day)) & (F.to_date("received_at") < F.lit(end)))
         touched = bounded_broadcast(
-            batch.select("dataset_id", F.to_date("observed_at").alias("day")).distinct()
+            batch.select("dataset_id", utc_day("observed_at").alias("day")).distinct()
         )
         try:
             # Copies of a reading share its day, so only touched days need checking.
@@ -245,7 +246,7 @@ def daily_fit_upsert(
         except Exception:
             seen = spark.createDataFrame([], "obs_id bigint")
         fresh_rows = batch.dropDuplicates(["obs_id"]).join(seen, "obs_id", "left_anti")
-        fresh_rows.withColumn("day", F.to_date("observed_at")).write.mode("append").partitionBy("day").parquet(store)
+        fresh_rows.withColumn("day", utc_day("observed_at")).write.mode("append").partitionBy("day").parquet(store)
         # The store is partitioned by day, so the join below reads only touched days.
         received = spark.read.parquet(store)
         fresh = simple_regression(

@@ -77,3 +77,12 @@ def test_stream_labels_equal_batch_labels(spark, sf0001):
     batch = clustering.nearest_center_assignment(spark, sf0001).where(F.col("set_id").isin(usable))
     streamed = stream_points.stream_assign_points(spark, sf0001)
     assert_same_rows(streamed.collect(), [r.asDict() for r in batch.collect()], ["set_id", "point_id"], rel=0)
+
+
+def test_days_are_utc_whatever_the_session_zone(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = stream_pairs.stream_late_row_report(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(got, duckdb_rows(sf001, stream_pairs.STREAM_LATE_ROW_REPORT_SQL), ["dataset_id", "day"], rel=1e-9)
