@@ -468,7 +468,7 @@ def approx_kmeans_sample(
     pts = valid_points(spark, data_dir)
     big = pts.groupBy("dataset_id").count().where(F.col("count") >= min_points).select("dataset_id")
     sample = pts.join(F.broadcast(big), "dataset_id").where(seeded_uniform(F.lit(seed), F.col("point_id")) < fraction)
-    sets, runs = _fit_given_sets(spark, data_dir, points=sample)
+    _, runs = _fit_given_sets(spark, data_dir, points=sample)
     rows = run_rows(runs)
     sizes = {row["dataset_id"]: row["count"] for row in sample.groupBy("dataset_id").count().collect()}
     out = [(s, c, d, sizes.get(d, 0), n, center, t, conv) for (s, c, d, n, center, t, conv) in rows if d in sizes]

@@ -7,12 +7,9 @@ nearest centroid is a Spark SQL expression over a broadcast centroid table.
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallfit.functions.vectors import center_distances, nearest_index
 from tallfit.operators.joins import bounded_broadcast
@@ -30,8 +27,6 @@ FLOWER_QUARANTINE = ["line_id", "dataset_id", "text", "reason"]
 RESTART_TOL = 1e-4
 MAX_ITER = 100
 
-log = logging.getLogger(__name__)
-
 
 def ingest_flower_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Four-value vectors and optional kind names; unparseable lines are quarantined."""

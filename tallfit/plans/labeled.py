@@ -8,8 +8,6 @@ and score the records with it, so what is reported is what was stored.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -131,10 +129,7 @@ _STATE_SCHEMA = T.StructType(
 
 
 def _progress_writer(spark: SparkSession, log: IterationLog):
-    counter = {"i": 0}
-
     def record(by_id: dict[int, GdModel]) -> None:
-        counter["i"] += 1
         rows = [
             (int(m.group), int(m.t), bool(m.done), [float(w) for w in m.weights],
              [tuple(e) for e in m.trace])

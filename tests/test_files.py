@@ -3,7 +3,6 @@
 import struct
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallfit.operators.simple import simple_regression
 from tallfit.sources.files import TornFile, first_k, generate_points, read_binary_file_points, read_text_lines

@@ -10,7 +10,6 @@ import pytest
 
 from tallfit.plans import clustering, features, flowers, labeled
 from tests.test_ingest_bruteforce import _dims, _fields, _num, _table
-from tests.test_kmeans_bruteforce import _valid_points
 
 
 def u(*parts):

@@ -1,7 +1,5 @@
 """Parsers of pair, feature, labeled and flower lines, on made-up lines with odd rows."""
 
-from pyspark.sql import functions as F
-
 from tallfit.sources.text_lines import (
     distinct_lines,
     parse_feature_lines,
