@@ -112,13 +112,19 @@ def _lloyd_kernel(runs_by_group: dict, arrow_schema: pa.Schema):
                     x = x_all[start : start + _BLOCK]
                     for run, centers, live in runs:
                         label, d2 = nearest(x, centers, live)
-                        for c in np.unique(label[label >= 0]):
-                            sel = label == c
-                            stats = np.concatenate(
-                                [[sel.sum(), d2[sel].sum(), np.sqrt(d2[sel]).sum()], x[sel].sum(axis=0)]
-                            )
+                        ok = label >= 0
+                        lab, dd, xx = label[ok], d2[ok], x[ok]
+                        k = centers.shape[0]
+                        # One pass per statistic: counts, errors and coordinate sums per cluster.
+                        stats = np.empty((k, 3 + x.shape[1]))
+                        stats[:, 0] = np.bincount(lab, minlength=k)
+                        stats[:, 1] = np.bincount(lab, weights=dd, minlength=k)
+                        stats[:, 2] = np.bincount(lab, weights=np.sqrt(dd), minlength=k)
+                        for j in range(x.shape[1]):
+                            stats[:, 3 + j] = np.bincount(lab, weights=xx[:, j], minlength=k)
+                        for c in np.flatnonzero(stats[:, 0]):
                             key = (run, int(c))
-                            acc[key] = stats if key not in acc else acc[key] + stats
+                            acc[key] = stats[c] if key not in acc else acc[key] + stats[c]
         if acc:
             yield pa.RecordBatch.from_pydict(
                 {
