@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Tables at or below this many rows are replicated to every task instead of shuffled.
-DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Persist ``small``, count it, and hint a broadcast only if it has at most ``max_rows``.
+    """Broadcast ``small`` if it has at most ``max_rows`` rows; else leave it to a shuffle join.
 
     Used for per-model state (fits, centers, catalogs) whose row count is bounded by the
-    number of models rather than by the data. Above the bound the table is returned
-    unhinted, so the join falls back to a shuffle join (with AQE skew handling).
+    number of models rather than by the data. One action fetches at most
+    ``max_rows + 1`` rows: within the bound they become a local table, computed once
+    and replicated to every task; above it the table is returned unhinted, so the join
+    falls back to a shuffle join (with AQE skew handling).
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return small
+    return F.broadcast(small.sparkSession.createDataFrame(rows, small.schema))
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
