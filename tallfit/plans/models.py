@@ -108,7 +108,7 @@ def saved_model_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the registry: latest version per data set and version count.
+# Check SQL (DuckDB) for the registry: latest version per data set and version count.
 UPSERT_MODEL_REGISTRY_SQL = """
 WITH r AS (
     SELECT dataset_id, model_id, saved_at,

@@ -261,7 +261,7 @@ def daily_fit_upsert(
     return target
 
 
-# Reference SQL (DuckDB) for the late-row report (hours and days in UTC).
+# Check SQL (DuckDB) for the late-row report (hours and days in UTC).
 STREAM_LATE_ROW_REPORT_SQL = """
 WITH o AS (
     SELECT DISTINCT obs_id, dataset_id, timezone('UTC', observed_at) AS obs, timezone('UTC', received_at) AS rec

@@ -1,4 +1,4 @@
-"""Comparing a query's rows with the rows of reference SQL run by DuckDB."""
+"""Comparing a query's rows with the rows of check SQL run by DuckDB."""
 
 from __future__ import annotations
 
