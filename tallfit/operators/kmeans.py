@@ -85,9 +85,12 @@ def nearest(x: np.ndarray, centers: np.ndarray, live: np.ndarray) -> tuple[np.nd
     center get label -1.
     """
     acc = np.zeros((x.shape[0], centers.shape[0]))
+    diff = np.empty_like(acc)
+    cols = np.ascontiguousarray(x.T)
     for j in range(x.shape[1]):
-        diff = x[:, j : j + 1] - centers[None, :, j]
-        acc = acc + diff * diff
+        np.subtract(cols[j][:, None], centers[None, :, j], out=diff)
+        np.multiply(diff, diff, out=diff)
+        np.add(acc, diff, out=acc)
     dist = np.sqrt(acc)
     dist[:, ~live] = np.inf
     label = np.argmin(dist, axis=1) if centers.shape[0] else np.zeros(x.shape[0], dtype=int)

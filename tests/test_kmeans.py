@@ -1,4 +1,7 @@
-"""Lloyd iterations: ties, empty clusters, label lag, errors and a plain NumPy loop."""
+"""Lloyd iterations: ties, empty clusters, label lag, errors and a plain NumPy loop.
+
+Small point sets below are made up for the test.
+"""
 
 import numpy as np
 import pytest

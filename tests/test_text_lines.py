@@ -1,4 +1,7 @@
-"""Parsers of pair, feature, labeled and flower lines, on made-up lines with odd rows."""
+"""Parsers of pair, feature, labeled and flower lines, on made-up lines with odd rows.
+
+Every line below is made up for the test.
+"""
 
 from tallfit.sources.text_lines import (
     distinct_lines,
