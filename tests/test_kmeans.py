@@ -133,3 +133,27 @@ def test_error_by_k_is_reproducible(spark, sf001):
     a = flowers.kmeans_error_by_k(spark, sf001, ks=[2, 3], n_runs=3).collect()
     b = flowers.kmeans_error_by_k(spark, sf001, ks=[2, 3], n_runs=3).collect()
     assert a == b
+
+
+def test_sample_of_everything_equals_full_fit(spark, sf001):
+    full = {(r["set_id"], r["cluster"]): r for r in clustering.kmeans_per_dataset(spark, sf001).collect()}
+    sampled = clustering.approx_kmeans_sample(spark, sf001, fraction=1.0, min_points=0).collect()
+    assert sampled
+    for r in sampled:
+        f = full[(r["set_id"], r["cluster"])]
+        assert (r["n"], r["iterations"], r["converged"]) == (f["n"], f["iterations"], f["converged"])
+        assert r["center"] == f["center"] or r["center"] == pytest.approx(f["center"], rel=1e-12)
+
+
+def test_online_update_with_one_batch_is_one_lloyd_step(spark, sf001):
+    from tallfit.streaming import points as stream_points
+
+    online = {(r["set_id"], r["cluster"]): r for r in
+              stream_points.stream_kmeans_update(spark, sf001, decay=1.0, n_files=1).collect()}
+    step = {(r["set_id"], r["cluster"]): r for r in clustering.lloyd_step(spark, sf001).collect()}
+    assert online
+    for key, r in online.items():
+        s = step[key]
+        assert r["weight"] == s["n"]
+        if s["n"] > 0:
+            assert r["center"] == pytest.approx(s["center"], rel=1e-9)
