@@ -334,7 +334,7 @@ def point_center_distances(spark: SparkSession, data_dir: str) -> DataFrame:
         ["set_id", "cluster"]
     )
     pts = valid_points(spark, data_dir)
-    joined = pts.join(bounded_broadcast(cs, MAX_CENTER_ROWS), "dataset_id")
+    joined = pts.join(bounded_broadcast(cs), "dataset_id")
     return joined.select("set_id", "point_id", "cluster", euclidean(F.col("features"), F.col("center")).alias("distance"))
 
 
