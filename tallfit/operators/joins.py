@@ -18,12 +18,18 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     and replicated to every task; above it the table is returned unhinted, so the join
     falls back to a shuffle join (with AQE skew handling).
     """
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    rows = collect_bounded(small, max_rows)
+    if rows is None:
         return small
     return F.broadcast(small.sparkSession.createDataFrame(rows, small.schema))
 
 
+def collect_bounded(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list | None:
+    """The rows of ``small`` if there are at most ``max_rows`` of them, else None (one action)."""
+    rows = small.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL keys match each other (NULL is a group of its own).
 

@@ -57,7 +57,11 @@ _BLOCK = 4096
 
 @dataclass
 class KMeansRun:
-    """One clustering: its group, current centers (None when retired) and history."""
+    """One clustering: its group, current centers (None when retired) and history.
+
+    ``seed`` records the random start a run came from and ``source`` what it belongs
+    to (a cluster count, a data set, a file), so callers can pick and report runs.
+    """
 
     run: int
     group: object
@@ -70,6 +74,8 @@ class KMeansRun:
     trace: list = field(default_factory=list)
     sse: float | None = None
     sum_distance: float | None = None
+    seed: int | None = None
+    source: object = None
 
 
 def _matrix(column: pa.Array) -> np.ndarray:

@@ -437,8 +437,7 @@ def kmeans_best_of_restarts(spark: SparkSession, data_dir: str, k: int = 5, n_ru
         for i, ((d, r), cs) in enumerate(sorted(grouped.items())):
             centers = [cs[c] for c in sorted(cs)]
             dims[d] = len(centers[0])
-            runs.append(KMeansRun(run=i, group=d, centers=centers))
-            runs[-1].seed = r
+            runs.append(KMeansRun(run=i, group=d, centers=centers, seed=r))
         view = cached.select(F.col("dataset_id").alias("group"), "features")
         fit_runs(view, runs, dims, 1e-4, MAX_ITER, KEEP, persist=False)
         evaluate(view, runs, dims)

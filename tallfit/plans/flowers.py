@@ -46,9 +46,7 @@ def _restart_runs(spark: SparkSession, vectors: DataFrame, ks, n_runs: int) -> l
         grouped.setdefault((s["k"], s["r"]), {})[s["cluster"]] = np.asarray(s["features"])
     runs = []
     for i, ((k, r), cs) in enumerate(sorted(grouped.items())):
-        run = KMeansRun(run=i, group=0, centers=[cs[c] for c in sorted(cs)])
-        run.k, run.seed = k, r
-        runs.append(run)
+        runs.append(KMeansRun(run=i, group=0, centers=[cs[c] for c in sorted(cs)], seed=r, source=k))
     return runs
 
 
@@ -66,9 +64,9 @@ def best_restarts(spark: SparkSession, vectors: DataFrame, ks, n_runs: int = 10)
         evaluate(view, runs, {0: 4})
     best: dict = {}
     for r in runs:
-        cur = best.get(r.k)
+        cur = best.get(r.source)
         if cur is None or (r.sse, r.seed) < (cur.sse, cur.seed):
-            best[r.k] = r
+            best[r.source] = r
     return best
 
 
