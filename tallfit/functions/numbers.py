@@ -40,3 +40,9 @@ def parse_decimal_array(tokens: Column) -> Column:
     """Parse an array of tokens; NULL if any token is not a finite decimal."""
     values = F.transform(tokens, finite_decimal)
     return F.when(F.forall(values, lambda v: v.isNotNull()), values)
+
+# The same rules for check SQL run by DuckDB (RE2 patterns): a finite-decimal token,
+# one ASCII white-space character, and one non-white-space character.
+SQL_DECIMAL = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+SQL_BLANK = r"[ \t\r\n\f\x0B]"
+SQL_NON_BLANK = r"[^ \t\r\n\f\x0B]"

@@ -35,7 +35,7 @@ from tallfit.operators.progress import IterationLog
 from tallfit.plans.features import embedding_rows
 from tallfit.session import new_output_dir
 from tallfit.sources.outputs import write_table
-from tallfit.sources.points import valid_points
+from tallfit.sources.points import VALID_POINTS_SQL, valid_points
 from tallfit.sources.tables import read_table
 
 # Largest center table loaded as model state (rows of set_id, cluster).
@@ -476,3 +476,24 @@ def approx_kmeans_sample(
         "set_id bigint, cluster int, dataset_id bigint, n_sample bigint, n bigint, center array<double>, "
         "iterations int, converged boolean",
     )
+
+
+# Check SQL (DuckDB): distance from every valid point to every center of its sets.
+POINT_CENTER_DISTANCES_SQL = f"""
+WITH v AS ({VALID_POINTS_SQL}),
+c AS (SELECT DISTINCT set_id, dataset_id, cluster, center FROM center_sets)
+SELECT c.set_id, v.point_id, c.cluster,
+       CASE WHEN len(c.center) = len(v.features) THEN list_distance(v.features, c.center) END AS distance
+FROM v JOIN c USING (dataset_id)
+"""
+
+# Check SQL (DuckDB): nearest center of each set, wrong-length centers ignored,
+# ties to the lowest cluster.
+NEAREST_CENTER_ASSIGNMENT_SQL = f"""
+WITH d AS ({POINT_CENTER_DISTANCES_SQL}),
+r AS (
+    SELECT *, row_number() OVER (PARTITION BY set_id, point_id ORDER BY distance, cluster) AS rk
+    FROM d WHERE distance IS NOT NULL
+)
+SELECT set_id, point_id, cluster, distance FROM r WHERE rk = 1
+"""

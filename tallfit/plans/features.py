@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallfit.functions.numbers import SQL_DECIMAL, SQL_NON_BLANK
 from tallfit.functions.vectors import all_finite, as_double_array
 from tallfit.operators.joins import bounded_broadcast
 from tallfit.operators.ols import (
@@ -175,3 +176,39 @@ def embedding_label_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = embedding_rows(spark, data_dir).where(F.col("label").isNotNull())
     coef = _single_model(ols_models(rows))
     return coef.select("term", "coefficient", "n", "sse", "r2")
+
+
+# Check SQL (DuckDB): valid feature lines with the width of their data set.
+INGEST_FEATURE_LINES_SQL = rf"""
+WITH l AS (
+    SELECT DISTINCT f.line_id, f.dataset_id, f.line, d.dim
+    FROM feature_lines f JOIN datasets d USING (dataset_id)
+    WHERE f.line IS NOT NULL AND regexp_matches(f.line, '{SQL_NON_BLANK}')
+),
+t AS (SELECT line_id, dataset_id, dim, regexp_extract_all(line, '{SQL_NON_BLANK}+') AS fields FROM l),
+v AS (
+    SELECT line_id, dataset_id, dim,
+           list_transform(fields, lambda s: CASE WHEN regexp_full_match(s, '{SQL_DECIMAL}')
+                                                 THEN TRY_CAST(s AS DOUBLE) END) AS vals
+    FROM t WHERE len(fields) = dim + 1
+)
+SELECT line_id, dataset_id, vals[1:dim] AS features, vals[dim + 1] AS label
+FROM v WHERE list_bool_and(list_transform(vals, lambda x: coalesce(isfinite(x), false)))
+"""
+
+# Check SQL (DuckDB): the label on each feature alone, per data set.
+PER_FEATURE_SIMPLE_FITS_SQL = f"""
+WITH v AS ({INGEST_FEATURE_LINES_SQL}),
+long AS (
+    SELECT dataset_id, label, unnest(features) AS x, generate_subscripts(features, 1) AS feature FROM v
+),
+m AS (
+    SELECT dataset_id, feature, count(*) AS n, regr_sxx(label, x) AS sxx, regr_syy(label, x) AS syy,
+           regr_sxy(label, x) AS sxy, avg(x) AS mx, avg(label) AS my
+    FROM long GROUP BY dataset_id, feature
+),
+f AS (SELECT *, CASE WHEN sxx <> 0 THEN sxy / sxx END AS slope FROM m)
+SELECT dataset_id, CAST(feature AS INTEGER) AS feature, n, slope, my - slope * mx AS intercept,
+       CASE WHEN syy <> 0 THEN slope * slope * sxx / syy END AS r2
+FROM f
+"""

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallfit.functions.numbers import SQL_BLANK, SQL_DECIMAL, SQL_NON_BLANK
 from tallfit.functions.vectors import center_distances, nearest_index
 from tallfit.operators.joins import bounded_broadcast
 from tallfit.operators.kmeans import KEEP, KMeansRun, as_list, evaluate, fit_runs
@@ -153,3 +154,23 @@ def species_centroid_classifier(spark: SparkSession, data_dir: str, holdout_mod:
     return scored.select(
         "line_id", "label", predicted.alias("predicted"), (predicted == F.col("label")).alias("correct")
     )
+
+
+# Check SQL (DuckDB): valid flower lines with their optional name.
+INGEST_FLOWER_LINES_SQL = rf"""
+WITH l AS (
+    SELECT DISTINCT line_id, line FROM flower_lines
+    WHERE line IS NOT NULL AND regexp_matches(line, '{SQL_NON_BLANK}')
+),
+p AS (SELECT line_id, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM l),
+q AS (
+    SELECT line_id,
+           list_transform(f[1:4], lambda s: regexp_replace(s, '^{SQL_BLANK}+|{SQL_BLANK}+$', '', 'g')) AS head,
+           CASE WHEN len(f) >= 5 THEN regexp_replace(f[5], '^{SQL_BLANK}+|{SQL_BLANK}+$', '', 'g') END AS name
+    FROM p WHERE len(f) >= 4
+)
+SELECT line_id, list_transform(head, lambda s: TRY_CAST(s AS DOUBLE)) AS features, nullif(name, '') AS name
+FROM q
+WHERE list_bool_and(list_transform(head, lambda s: regexp_full_match(s, '{SQL_DECIMAL}')
+                                                 AND coalesce(isfinite(TRY_CAST(s AS DOUBLE)), false)))
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallfit.functions.numbers import SQL_BLANK, SQL_DECIMAL, SQL_NON_BLANK
 from tallfit.operators.gradient import GdModel, finite, initial_models, run_descent, trace_rows
 from tallfit.operators.joins import bounded_broadcast
 from tallfit.operators.ols import OK, ols_models, predict
@@ -270,3 +271,31 @@ def gd_step_size_search(spark: SparkSession, data_dir: str, steps=STEP_GRID) ->
         Window.partitionBy("dataset_id").orderBy(F.col("mse_test").asc_nulls_last(), "step_size")
     )
     return out.withColumn("chosen", (rank == 1) & F.col("mse_test").isNotNull())
+
+
+# Check SQL (DuckDB): valid labeled lines, every feature kept.
+INGEST_LABELED_LINES_SQL = rf"""
+WITH l AS (
+    SELECT DISTINCT f.line_id, f.dataset_id, f.line, d.dim
+    FROM labeled_lines f JOIN datasets d USING (dataset_id)
+    WHERE f.line IS NOT NULL AND regexp_matches(f.line, '{SQL_NON_BLANK}')
+),
+p AS (
+    SELECT line_id, dataset_id, dim,
+           string_split(regexp_replace(line, '^{SQL_BLANK}+|{SQL_BLANK}+$', '', 'g'), ',') AS parts
+    FROM l
+),
+q AS (
+    SELECT line_id, dataset_id, dim,
+           regexp_replace(parts[1], '^{SQL_BLANK}+|{SQL_BLANK}+$', '', 'g') AS head,
+           string_split_regex(regexp_replace(parts[2], '^ +| +$', '', 'g'), ' +') AS toks
+    FROM p WHERE len(parts) = 2
+)
+SELECT line_id, dataset_id, TRY_CAST(head AS DOUBLE) AS label,
+       list_transform(toks, lambda s: TRY_CAST(s AS DOUBLE)) AS features
+FROM q
+WHERE regexp_full_match(head, '{SQL_DECIMAL}') AND coalesce(isfinite(TRY_CAST(head AS DOUBLE)), false)
+  AND len(toks) = dim
+  AND list_bool_and(list_transform(toks, lambda s: regexp_full_match(s, '{SQL_DECIMAL}')
+                                                 AND coalesce(isfinite(TRY_CAST(s AS DOUBLE)), false)))
+"""

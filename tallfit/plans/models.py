@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from tallfit.functions.vectors import dot
 from tallfit.operators.joins import bounded_broadcast
-from tallfit.plans.features import ingest_feature_lines
-from tallfit.plans.labeled import ingest_labeled_lines
+from tallfit.plans.features import INGEST_FEATURE_LINES_SQL, ingest_feature_lines
+from tallfit.plans.labeled import INGEST_LABELED_LINES_SQL, ingest_labeled_lines
 from tallfit.session import new_output_dir
 from tallfit.sources.models import current_versions, score
 from tallfit.sources.tables import read_table
@@ -118,3 +118,39 @@ WITH r AS (
 )
 SELECT dataset_id, model_id, saved_at, versions FROM r WHERE rk = 1
 """
+
+_RECORDS_SQL = f"""
+    SELECT 'labeled' AS source, line_id, dataset_id, features, label FROM ({INGEST_LABELED_LINES_SQL})
+    UNION ALL
+    SELECT 'features' AS source, line_id, dataset_id, features, label FROM ({INGEST_FEATURE_LINES_SQL})
+"""
+
+# Check SQL (DuckDB): every valid record scored with its data set's current model.
+SCORE_WITH_SAVED_MODELS_SQL = f"""
+WITH r AS ({_RECORDS_SQL}),
+m AS (
+    SELECT * FROM linear_models
+    QUALIFY row_number() OVER (PARTITION BY dataset_id ORDER BY saved_at DESC, model_id DESC) = 1
+)
+SELECT r.source, r.line_id, r.dataset_id, m.model_id,
+       CASE WHEN len(m.weights) = len(r.features)
+            THEN m.intercept + list_sum(list_transform(list_zip(m.weights, r.features), lambda p: p[1] * p[2])) END
+           AS prediction,
+       r.label
+FROM r JOIN m USING (dataset_id)
+"""
+
+# Check SQL (DuckDB): error of every saved version on its data set's valid records.
+SAVED_MODEL_MSE_SQL = f"""
+WITH r AS ({_RECORDS_SQL}),
+e AS (
+    SELECT m.model_id, m.dataset_id, r.line_id,
+           CASE WHEN len(m.weights) = len(r.features)
+                THEN (m.intercept + list_sum(list_transform(list_zip(m.weights, r.features), lambda p: p[1] * p[2]))
+                      - r.label) ^ 2 END AS err
+    FROM linear_models m LEFT JOIN r USING (dataset_id)
+)
+SELECT model_id, dataset_id, count(line_id) AS n,
+       CASE WHEN count(line_id) > 0 AND count(err) = count(line_id) THEN avg(err) END AS mse
+FROM e GROUP BY model_id, dataset_id
+"""

@@ -57,3 +57,13 @@ def validate_points(checked: DataFrame, on_invalid: str = "fail") -> DataFrame:
     elif on_invalid != "drop":
         raise ValueError("on_invalid must be 'fail' or 'drop'")
     return checked.where(F.col("reason").isNull())
+
+
+# Check SQL (DuckDB): distinct points whose vector has the catalog width and only
+# finite values.
+VALID_POINTS_SQL = """
+    SELECT DISTINCT p.point_id, p.dataset_id, p.features
+    FROM points p JOIN datasets d USING (dataset_id)
+    WHERE p.features IS NOT NULL AND len(p.features) = d.dim
+      AND coalesce(list_bool_and(list_transform(p.features, lambda v: coalesce(isfinite(v), false))), true)
+"""

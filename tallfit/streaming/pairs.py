@@ -272,3 +272,16 @@ SELECT dataset_id, CAST(obs AS DATE) AS day, count(*) AS n_rows,
        max((epoch_us(rec) - epoch_us(obs)) / 1e6) AS max_delay_seconds
 FROM o GROUP BY dataset_id, CAST(obs AS DATE)
 """
+
+# Check SQL (DuckDB) for the daily fits: the fit of every (stream, UTC day) at once.
+DAILY_FIT_UPSERT_SQL = """
+WITH o AS (SELECT DISTINCT * FROM observations),
+m AS (
+    SELECT dataset_id, CAST(timezone('UTC', observed_at) AS DATE) AS day, count(*) AS n,
+           regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy, avg(x) AS mx, avg(y) AS my
+    FROM o WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL
+), f AS (SELECT *, CASE WHEN sxx <> 0 THEN sxy / sxx END AS slope FROM m)
+SELECT dataset_id, day, n, slope, my - slope * mx AS intercept,
+       CASE WHEN syy <> 0 THEN slope * slope * sxx / syy END AS r2
+FROM f
+"""
