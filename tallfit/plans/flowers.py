@@ -174,3 +174,19 @@ FROM q
 WHERE list_bool_and(list_transform(head, lambda s: regexp_full_match(s, '{SQL_DECIMAL}')
                                                  AND coalesce(isfinite(TRY_CAST(s AS DOUBLE)), false)))
 """
+
+# Check SQL (DuckDB): nearest training centroid of each held-out named line.
+SPECIES_CENTROID_CLASSIFIER_SQL = f"""
+WITH v AS (SELECT line_id, features, lower(name) AS label FROM ({INGEST_FLOWER_LINES_SQL}) WHERE name IS NOT NULL),
+c AS (
+    SELECT label, [avg(features[1]), avg(features[2]), avg(features[3]), avg(features[4])] AS centroid
+    FROM v WHERE line_id % 5 <> 0 GROUP BY label
+),
+d AS (
+    SELECT v.line_id, v.label, c.label AS predicted,
+           row_number() OVER (PARTITION BY v.line_id
+                              ORDER BY list_distance(v.features, c.centroid), c.label COLLATE C) AS rk
+    FROM v CROSS JOIN c WHERE v.line_id % 5 = 0
+)
+SELECT line_id, label, predicted, predicted = label AS correct FROM d WHERE rk = 1
+"""

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallfit.functions.numbers import finite_decimal, non_blank_fields
+from tallfit.functions.numbers import SQL_DECIMAL, SQL_NON_BLANK, finite_decimal, non_blank_fields
+from tallfit.plans.features import INGEST_FEATURE_LINES_SQL
+from tallfit.plans.flowers import INGEST_FLOWER_LINES_SQL
+from tallfit.plans.labeled import INGEST_LABELED_LINES_SQL
 from tallfit.sources.tables import dataset_dims, read_table
 from tallfit.sources.text_lines import (
     distinct_lines,
@@ -95,3 +98,58 @@ def line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _line_counts_sql(source: str, valid_sql: str) -> str:
+    return f"""
+    SELECT '{source}' AS source, l.dataset_id,
+           count(*) FILTER (WHERE l.line IS NULL) AS null_lines,
+           count(*) FILTER (WHERE l.line IS NOT NULL AND NOT regexp_matches(l.line, '{SQL_NON_BLANK}')) AS blank_lines,
+           count(v.line_id) AS valid,
+           count(*) FILTER (WHERE regexp_matches(l.line, '{SQL_NON_BLANK}') AND v.line_id IS NULL) AS invalid
+    FROM (SELECT DISTINCT line_id, dataset_id, line FROM {source}) l
+    LEFT JOIN (SELECT line_id FROM ({valid_sql})) v USING (line_id)
+    GROUP BY l.dataset_id"""
+
+
+_PAIR_COUNTS_SQL = rf"""
+    SELECT 'pair_lines' AS source, dataset_id,
+           count(*) FILTER (WHERE line IS NULL) AS null_lines,
+           count(*) FILTER (WHERE line IS NOT NULL AND len(recs) = 0) AS blank_lines,
+           coalesce(sum(n_valid), 0) AS valid,
+           coalesce(sum(len(recs) - n_valid), 0) AS invalid
+    FROM (
+        SELECT dataset_id, line, recs,
+               len(list_filter(recs, lambda r: len(regexp_extract_all(r, '{SQL_NON_BLANK}+')) >= 2
+                   AND regexp_full_match(regexp_extract_all(r, '{SQL_NON_BLANK}+')[1], '{SQL_DECIMAL}')
+                   AND regexp_full_match(regexp_extract_all(r, '{SQL_NON_BLANK}+')[2], '{SQL_DECIMAL}')
+                   AND coalesce(isfinite(TRY_CAST(regexp_extract_all(r, '{SQL_NON_BLANK}+')[1] AS DOUBLE)), false)
+                   AND coalesce(isfinite(TRY_CAST(regexp_extract_all(r, '{SQL_NON_BLANK}+')[2] AS DOUBLE)), false)))
+                   AS n_valid
+        FROM (
+            SELECT dataset_id, line,
+                   CASE WHEN line IS NULL THEN []
+                        ELSE list_filter(regexp_split_to_array(line, '[\r\n]'), lambda s: regexp_matches(s, '{SQL_NON_BLANK}'))
+                   END AS recs
+            FROM (SELECT DISTINCT line_id, dataset_id, line FROM pair_lines)
+        )
+    )
+    GROUP BY dataset_id"""
+
+# Check SQL (DuckDB): the quality report, from the same line rules as the ingest jobs.
+LINE_QUALITY_REPORT_SQL = f"""
+WITH counts AS (
+    {_PAIR_COUNTS_SQL}
+    UNION ALL {_line_counts_sql("feature_lines", INGEST_FEATURE_LINES_SQL)}
+    UNION ALL {_line_counts_sql("labeled_lines", INGEST_LABELED_LINES_SQL)}
+    UNION ALL {_line_counts_sql("flower_lines", INGEST_FLOWER_LINES_SQL)}
+),
+raw AS (
+    SELECT 'pair_lines' AS source, dataset_id, count(*) AS n_rows, count(DISTINCT line_id) AS d FROM pair_lines GROUP BY 2
+    UNION ALL SELECT 'feature_lines', dataset_id, count(*), count(DISTINCT line_id) FROM feature_lines GROUP BY 2
+    UNION ALL SELECT 'labeled_lines', dataset_id, count(*), count(DISTINCT line_id) FROM labeled_lines GROUP BY 2
+    UNION ALL SELECT 'flower_lines', dataset_id, count(*), count(DISTINCT line_id) FROM flower_lines GROUP BY 2
+)
+SELECT source, dataset_id, n_rows, n_rows - d AS repeated_rows, null_lines, blank_lines, valid, invalid
+FROM raw JOIN counts USING (source, dataset_id)
+"""

@@ -285,3 +285,20 @@ SELECT dataset_id, day, n, slope, my - slope * mx AS intercept,
        CASE WHEN syy <> 0 THEN slope * slope * sxx / syy END AS r2
 FROM f
 """
+
+# Check SQL (DuckDB): hourly fits over readings that arrived in time for their window.
+STREAM_WINDOWED_FIT_SQL = """
+WITH o AS (
+    SELECT DISTINCT obs_id, dataset_id, x, y,
+           time_bucket(INTERVAL 1 HOUR, timezone('UTC', observed_at)) AS window_start,
+           timezone('UTC', received_at) AS rec
+    FROM observations
+),
+k AS (SELECT * FROM o WHERE rec <= window_start + INTERVAL 3 HOUR AND x IS NOT NULL AND y IS NOT NULL),
+m AS (
+    SELECT dataset_id, window_start, count(*) AS n, regr_sxx(y, x) AS sxx, regr_sxy(y, x) AS sxy,
+           avg(x) AS mx, avg(y) AS my
+    FROM k GROUP BY dataset_id, window_start
+), f AS (SELECT *, CASE WHEN sxx <> 0 THEN sxy / sxx END AS slope FROM m)
+SELECT dataset_id, window_start, n, slope, my - slope * mx AS intercept FROM f
+"""
