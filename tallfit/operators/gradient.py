@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallfit.operators.arrays import uniform_vector_matrix, vector_matrix
 from tallfit.operators.partials import merge_partials, task_count
 
 _PARTIAL_SCHEMA = T.StructType(
@@ -58,11 +59,6 @@ class GdModel:
     trace: list = field(default_factory=list)
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-    return values.reshape(len(column), -1) if len(column) else np.zeros((0, 0))
-
-
 def _partial_kernel(weights: dict, arrow_schema: pa.Schema):
     """Per task: sum over rows of (w.x - y) x and (w.x - y)^2 for every live model."""
 
@@ -72,13 +68,14 @@ def _partial_kernel(weights: dict, arrow_schema: pa.Schema):
             if batch.num_rows == 0:
                 continue
             groups = batch.column("group").to_pandas()
+            whole = uniform_vector_matrix(batch.column("features"))
+            labels = batch.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
             for g, idx in groups.groupby(groups, sort=False).indices.items():
                 models = weights.get(g)
                 if not models:
                     continue
-                part = batch.take(pa.array(idx))
-                x = _matrix(part.column("features"))
-                y = part.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
+                x = whole[idx] if whole is not None else vector_matrix(batch.take(pa.array(idx)).column("features"))
+                y = labels[idx]
                 for model, w in models:
                     with np.errstate(all="ignore"):
                         r = x @ w - y

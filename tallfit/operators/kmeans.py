@@ -38,6 +38,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tallfit.operators.arrays import uniform_vector_matrix, vector_matrix
 from tallfit.operators.partials import merge_partials, task_count
 
 RETIRE = "retire"
@@ -78,11 +79,6 @@ class KMeansRun:
     source: object = None
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-    return values.reshape(len(column), -1) if len(column) else np.zeros((0, 0))
-
-
 def nearest(x: np.ndarray, centers: np.ndarray, live: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Label and squared distance of each row of ``x`` to the nearest live center.
 
@@ -112,11 +108,12 @@ def _lloyd_kernel(runs_by_group: dict, arrow_schema: pa.Schema):
             if batch.num_rows == 0:
                 continue
             groups = batch.column("group").to_pandas()
+            whole = uniform_vector_matrix(batch.column("features"))
             for g, idx in groups.groupby(groups, sort=False).indices.items():
                 runs = runs_by_group.get(g)
                 if not runs:
                     continue
-                x_all = _matrix(batch.take(pa.array(idx)).column("features"))
+                x_all = whole[idx] if whole is not None else vector_matrix(batch.take(pa.array(idx)).column("features"))
                 for start in range(0, x_all.shape[0], _BLOCK):
                     x = x_all[start : start + _BLOCK]
                     for run, centers, live in runs:

@@ -97,3 +97,15 @@ def test_coefficient_errors_of_one_feature_equal_simple_errors(spark):
     df = spark.createDataFrame([(r[1][0], r[2]) for r in rows], "x double, y double")
     s = simple_regression(df, "x", "y", residual_pass=True).first()
     assert m["std_errors"] == pytest.approx([s["se_intercept"], s["se_slope"]], rel=1e-8)
+
+
+def test_two_level_merge_with_many_tasks(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(2000, 3))
+    y = x @ np.array([2.0, -1.0, 0.5]) + 1 + rng.normal(size=2000)
+    rows = [(int(i % 3), xi.tolist(), float(yi)) for i, (xi, yi) in enumerate(zip(x, y))]
+    many = _models(spark, rows, parts=600)
+    few = _models(spark, rows, parts=2)
+    for g in range(3):
+        assert many[g]["coefficients"] == pytest.approx(few[g]["coefficients"], rel=1e-9)
+        assert many[g]["n"] == few[g]["n"]
