@@ -135,7 +135,9 @@ def run_descent(
     change, mse)``, where ``mse`` is that of ``w(t)`` over the rows (filled in by the
     following pass, and by a final pass for the last weights).
     """
-    rows = rows.select("group", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.select("group", "features", "label").sortWithinPartitions("group").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     try:
         by_id = dict(enumerate(models))
         while True:

@@ -206,6 +206,15 @@ def lloyd_update(run: KMeansRun, stats: dict, on_empty: str, tol: float) -> None
     run.done = run.converged
 
 
+def cache_by_group(points: DataFrame) -> DataFrame:
+    """Persist rows sorted by ``group`` within each partition (a local sort, no shuffle).
+
+    Arrow batches of the iterations then hold one or two groups each, so a kernel
+    handles every run of a group once per batch rather than once per group fragment.
+    """
+    return points.sortWithinPartitions("group").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fit_runs(
     points: DataFrame,
     runs: list[KMeansRun],
@@ -225,7 +234,7 @@ def fit_runs(
         raise ValueError("max_iter must be at least 1")
     pts = points.select("group", "features")
     if persist:
-        pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+        pts = cache_by_group(pts)
     try:
         while True:
             live = [r for r in runs if not r.done and r.t < max_iter]

@@ -114,8 +114,13 @@ class CenterSets:
 
 @contextlib.contextmanager
 def cached_points(points: DataFrame):
-    """Persist the ``group, features`` view of a point table for the duration of a job."""
-    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
+    """Persist a point table for the duration of a job, grouped rows kept together.
+
+    A ``group`` column, when present, is sorted within each partition first (no
+    shuffle), so the k-means kernel sees few groups per Arrow batch.
+    """
+    ordered = points.sortWithinPartitions("group") if "group" in points.columns else points
+    cached = ordered.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield cached
     finally:
