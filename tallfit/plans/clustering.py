@@ -113,13 +113,13 @@ class CenterSets:
 
 
 @contextlib.contextmanager
-def cached_points(points: DataFrame):
+def cached_points(points: DataFrame, group: str = "group"):
     """Persist a point table for the duration of a job, grouped rows kept together.
 
-    A ``group`` column, when present, is sorted within each partition first (no
+    The ``group`` column, when present, is sorted within each partition first (no
     shuffle), so the k-means kernel sees few groups per Arrow batch.
     """
-    ordered = points.sortWithinPartitions("group") if "group" in points.columns else points
+    ordered = points.sortWithinPartitions(group) if group in points.columns else points
     cached = ordered.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield cached
@@ -431,7 +431,7 @@ def kmeans_best_of_restarts(spark: SparkSession, data_dir: str, k: int = 5, n_ru
     1e-4. All data sets and runs iterate together in the same Spark jobs.
     """
     pts = valid_points(spark, data_dir)
-    with cached_points(pts.select("point_id", "dataset_id", "features")) as cached:
+    with cached_points(pts.select("point_id", "dataset_id", "features"), "dataset_id") as cached:
         datasets = [r["dataset_id"] for r in cached.select("dataset_id").distinct().collect()]
         run_table = spark.createDataFrame([(d, r) for d in datasets for r in range(n_runs)], "dataset_id bigint, r int")
         starts = seeded_starts(cached, "dataset_id", "point_id", run_table, k, ["dataset_id", "r"]).collect()
