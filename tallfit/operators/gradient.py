@@ -98,7 +98,7 @@ def _partial_kernel(weights: dict, arrow_schema: pa.Schema):
     return kernel
 
 
-def gradient_pass(rows: DataFrame, live: dict[int, GdModel]) -> dict[int, tuple[int, float, np.ndarray]]:
+def gradient_pass(rows: DataFrame, live: dict[int, GdModel], tasks: int | None = None) -> dict[int, tuple[int, float, np.ndarray]]:
     """One pass: ``model -> (n, sum of squared residuals, sum of residual * x)``."""
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -109,7 +109,8 @@ def gradient_pass(rows: DataFrame, live: dict[int, GdModel]) -> dict[int, tuple[
     # Coordinate 0 carries the row count and 1 the squared error.
     stacked = partial.select("model", F.concat(F.array(F.col("n").cast("double"), F.col("sse")), F.col("grad")).alias("v"))
     width = 2 + max(len(m.weights) for m in live.values())
-    merged = merge_partials(stacked, ["model"], "v", task_count(rows) * len(live), width)
+    tasks = tasks if tasks is not None else task_count(rows)
+    merged = merge_partials(stacked, ["model"], "v", tasks * len(live), width)
     return {k[0]: (int(round(v[0])), float(v[1]), v[2:]) for k, v in merged.items()}
 
 
@@ -140,11 +141,12 @@ def run_descent(
     )
     try:
         by_id = dict(enumerate(models))
+        tasks = task_count(rows)
         while True:
             live = {i: m for i, m in by_id.items() if not m.done and m.t < max_iter}
             if not live:
                 break
-            stats = gradient_pass(rows, live)
+            stats = gradient_pass(rows, live, tasks)
             for i, m in live.items():
                 n, sse, grad = stats.get(i, (0, 0.0, np.zeros_like(m.weights)))
                 if m.trace and m.trace[-1][4] is None:
@@ -165,7 +167,7 @@ def run_descent(
                 progress(by_id)
         pending = {i: m for i, m in by_id.items() if not m.trace or m.trace[-1][4] is None}
         if pending:
-            stats = gradient_pass(rows, pending)
+            stats = gradient_pass(rows, pending, tasks)
             for i, m in pending.items():
                 n, sse, _ = stats.get(i, (0, 0.0, None))
                 mse = (sse / n) if n else None

@@ -154,10 +154,11 @@ def _center_matrix(centers: list, dim: int) -> tuple[np.ndarray, np.ndarray]:
     return mat, live
 
 
-def cluster_stats(points: DataFrame, runs: list[KMeansRun], dims: dict) -> dict:
+def cluster_stats(points: DataFrame, runs: list[KMeansRun], dims: dict, tasks: int | None = None) -> dict:
     """One pass: ``(run, cluster) -> (n, sse, sum_distance, coordinate sums)``.
 
-    ``points`` has ``group`` and ``features``; ``dims`` maps a group to its width.
+    ``points`` has ``group`` and ``features``; ``dims`` maps a group to its width;
+    ``tasks`` is the number of tasks a pass runs, when the caller knows it.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -169,7 +170,8 @@ def cluster_stats(points: DataFrame, runs: list[KMeansRun], dims: dict) -> dict:
     partial = points.mapInArrow(kernel, _PARTIAL_SCHEMA)
     keys = sum(len(r.centers) for r in runs)
     width = 3 + max((dims[r.group] for r in runs), default=0)
-    merged = merge_partials(partial, ["run", "cluster"], "stats", task_count(points) * keys, width)
+    tasks = tasks if tasks is not None else task_count(points)
+    merged = merge_partials(partial, ["run", "cluster"], "stats", tasks * keys, width)
     out = {}
     for key, vec in merged.items():
         out[key] = (int(round(vec[0])), float(vec[1]), float(vec[2]), vec[3:])
@@ -236,11 +238,12 @@ def fit_runs(
     if persist:
         pts = cache_by_group(pts)
     try:
+        tasks = task_count(pts)
         while True:
             live = [r for r in runs if not r.done and r.t < max_iter]
             if not live:
                 break
-            stats = cluster_stats(pts, live, dims)
+            stats = cluster_stats(pts, live, dims, tasks)
             for r in live:
                 lloyd_update(r, stats, on_empty, tol)
                 if r.t >= max_iter:
