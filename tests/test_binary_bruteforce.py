@@ -85,3 +85,33 @@ def test_random_start_error_is_the_mean_error(spark, sf001):
     assert got["n"] == len(vecs)
     assert got["sum_distance"] == pytest.approx(d.sum(), rel=1e-9)
     assert got["sum_squared_distance"] == pytest.approx((d**2).sum(), rel=1e-9)
+
+
+def test_binary_given_centers_match_numpy(spark, sf001):
+    from tests.test_kmeans_bruteforce import _given_sets
+
+    files = _files(sf001)
+    by_ds: dict = {}
+    for f, (ds, x) in sorted(files.items()):
+        if f.endswith("points.bin"):
+            by_ds.setdefault(ds, []).append(x)
+    got = {}
+    for r in binary_files.binary_kmeans_given_centers(spark, sf001).collect():
+        got.setdefault(r["set_id"], {})[r["cluster"]] = r
+    checked = 0
+    for s, (ds, centers) in _given_sets(sf001).items():
+        if ds not in by_ds:
+            continue
+        if any(c is None for c in centers):
+            assert s not in got
+            continue
+        x = np.vstack(by_ds[ds])
+        final, counts, t, conv = _lloyd(x, centers)
+        for k in range(len(centers)):
+            assert got[s][k]["n"] == counts[k] and got[s][k]["iterations"] == t
+            if final[k] is None:
+                assert got[s][k]["center"] is None
+            else:
+                assert got[s][k]["center"] == pytest.approx(final[k], rel=1e-9)
+        checked += 1
+    assert checked >= 6
