@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tallfit.functions.vectors import center_distances, nearest_index
 from tallfit.operators.joins import bounded_broadcast
-from tallfit.operators.kmeans import as_list, cluster_stats
+from tallfit.operators.kmeans import KMeansRun, as_list, cluster_stats
 from tallfit.plans.clustering import CenterSets
 from tallfit.session import new_output_dir
 from tallfit.sources.points import POINT_COLUMNS, invalid_reason
@@ -133,8 +133,6 @@ def stream_kmeans_update(
         return state
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        from tallfit.operators.kmeans import KMeansRun
-
         state = load(batch_id)
         runs = [KMeansRun(run=s, group=g, centers=cs) for s, (g, cs, _, _) in state.items()]
         view = batch.select(F.col("dataset_id").alias("group"), "features")
