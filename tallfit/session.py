@@ -20,18 +20,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     would not be visible to the executors.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            root = current.rsplit("/", 1)[0]
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise ValueError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="tallfit-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if root:
+        return root
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
+    root = tempfile.mkdtemp(prefix="tallfit-")
+    spark.conf.set(CHECKPOINT_KEY, root)
+    spark.sparkContext.setCheckpointDir(root)
     return root
 
 
