@@ -87,3 +87,20 @@ def first_k(points: DataFrame, k: int, order: str = "id", by: list[str] | None =
     window = Window.partitionBy(*by).orderBy(order)
     ranked = points.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") <= k)
     return ranked.withColumn("cluster", (F.col("_rank") - 1).cast("int")).drop("_rank")
+
+
+def read_csv_points(spark: SparkSession, path: str, n_values: int, on_invalid: str = "fail") -> DataFrame:
+    """``features, name`` from headerless comma-separated files of ``n_values`` numbers and a name.
+
+    Spark's CSV reader parses with an explicit schema; ``on_invalid='fail'`` aborts on a
+    malformed line (``FAILFAST``), ``'drop'`` leaves such lines out (``DROPMALFORMED``).
+    A line with fields beyond the name counts as malformed here; the line parsers of
+    ``tallfit.sources.text_lines`` are the lenient alternative that ignores them.
+    """
+    from pyspark.sql import types as T
+
+    fields = [T.StructField(f"v{i}", T.DoubleType()) for i in range(n_values)]
+    schema = T.StructType(fields + [T.StructField("name", T.StringType())])
+    mode = "FAILFAST" if on_invalid == "fail" else "DROPMALFORMED"
+    rows = spark.read.schema(schema).option("mode", mode).csv(path)
+    return rows.select(as_vector(*[f.name for f in fields]).alias("features"), "name")

@@ -5,7 +5,14 @@ import struct
 import pytest
 
 from tallfit.operators.simple import simple_regression
-from tallfit.sources.files import TornFile, first_k, generate_points, read_binary_file_points, read_text_lines
+from tallfit.sources.files import (
+    TornFile,
+    first_k,
+    generate_points,
+    read_binary_file_points,
+    read_csv_points,
+    read_text_lines,
+)
 from tallfit.sources.text_lines import parse_pair_lines
 
 
@@ -41,3 +48,18 @@ def test_generator_ignores_partitioning_and_first_k(spark):
     assert all(0.0 <= v < 1.0 for r in a for v in r["features"])
     centers = first_k(generate_points(spark, 2, 3, seed=1), 5).collect()
     assert [r["cluster"] for r in centers] == [0, 1]
+
+
+def test_csv_points_fail_fast_or_drop(spark, work_dir):
+    # Made-up measurement lines.
+    good = f"{work_dir}/good.csv"
+    with open(good, "w") as f:
+        f.write("5.0,3.0,1.5,0.5,a\n4.0,2.0,1.0,0.2,b\n")
+    rows = read_csv_points(spark, good, 4).collect()
+    assert [r["features"] for r in rows] == [[5.0, 3.0, 1.5, 0.5], [4.0, 2.0, 1.0, 0.2]]
+    bad = f"{work_dir}/bad.csv"
+    with open(bad, "w") as f:
+        f.write("5.0,3.0,1.5,0.5,a\n5.0,?,1.5,0.5,b\n")
+    with pytest.raises(Exception):
+        read_csv_points(spark, bad, 4).collect()
+    assert len(read_csv_points(spark, bad, 4, on_invalid="drop").collect()) == 1
