@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallfit.llm import bpe, decontamination, language, near_text, privacy, quality, secret_scan
+from tallfit.llm import bpe, decontamination, language, licences, near_text, near_vectors, privacy, quality, repeats, secret_scan
 from tallfit.llm.spans import span_list
 from tallfit.sources.tables import read_table
 
@@ -71,3 +71,18 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passwords, keys and tokens in every document."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
     return span_list(secret_scan.secret_spans(docs), secret_scan.FORMS)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with the same label and a cosine of 0.98 or more."""
+    return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings", "vec_id", "embedding", "label"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings of 200 bytes that occur more than once."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licences.licence_notices(read_table(spark, data_dir, "documents", "doc_id", "text"))
