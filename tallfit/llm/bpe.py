@@ -30,7 +30,7 @@ from tallfit.llm.batches import add_columns, utf8
 # The vocabulary's own way to cut lower-cased text into words, digits and runs of symbols.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
-CACHE_CHUNKS = 500_000
+CACHE_CHUNKS = 150_000
 
 
 def byte_symbols() -> list[str]:
@@ -244,7 +244,7 @@ def encode(docs: DataFrame, vocabulary: str, fields: Sequence[str] = ("tokens",)
         made["decoded_sha256"] = decoded
         return [made[f]() for f in fields]
 
-    return add_columns(docs, "text", kernel, [T.StructField(f, FIELDS[f]) for f in fields], max_bytes=8 << 20)
+    return add_columns(docs, "text", kernel, [T.StructField(f, FIELDS[f]) for f in fields], max_bytes=3 << 20)
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
