@@ -48,14 +48,18 @@ def train(samples: DataFrame) -> list[float]:
     pairs = F.zip_with(F.slice(chars, 1, F.length("token") - 1), F.slice(chars, 2, F.length("token")), lambda a, b: F.concat(a, b))
     counts = samples.where("length(token) > 1").select("secret", F.explode(pairs).alias("pair")).where(F.length("pair") == 2).groupBy("secret", "pair").count().collect()
     by = {(r["secret"], r["pair"]): r["count"] for r in counts}
-    totals = Counter()
+    first, second, total = Counter(), Counter(), Counter()
     for (secret, pair), n in by.items():
-        totals[secret, pair[0]] += n
+        first[secret, pair[0]] += n
+        second[secret, pair[1]] += n
+        total[secret] += n
     if {secret for secret, _ in by} != {True, False}:
         return [0.0] * len(ALPHABET) ** 2
 
     def log_chance(secret: bool, a: str, b: str) -> float:
-        return math.log((by.get((secret, a + b), 0) + 0.5) / (totals[secret, a] + 0.5 * len(ALPHABET)))
+        # Where ``a`` was rarely seen, what counts is how common ``b`` is anywhere.
+        anywhere = (second[secret, b] + 0.5) / (total[secret] + 0.5 * len(ALPHABET))
+        return math.log((by.get((secret, a + b), 0) + 5 * anywhere) / (first[secret, a] + 5))
 
     return [log_chance(True, a, b) - log_chance(False, a, b) for a in ALPHABET for b in ALPHABET]
 
