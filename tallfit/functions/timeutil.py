@@ -28,3 +28,8 @@ def utc_instant(text: str) -> Column:
     """A timestamp literal for a UTC wall-clock time such as ``'2026-03-23 00:00:00'``."""
     moment = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
     return F.timestamp_seconds(F.lit(int(moment.timestamp())))
+
+
+def utc_midnight(day: dt.date) -> Column:
+    """The instant at which ``day`` begins in UTC."""
+    return F.timestamp_seconds(F.lit((day - dt.date(1970, 1, 1)).days * 86400))

@@ -94,9 +94,13 @@ def nearest(x: np.ndarray, centers: np.ndarray, live: np.ndarray) -> tuple[np.nd
         np.multiply(diff, diff, out=diff)
         np.add(acc, diff, out=acc)
     dist = np.sqrt(acc)
-    dist[:, ~live] = np.inf
-    label = np.argmin(dist, axis=1) if centers.shape[0] else np.zeros(x.shape[0], dtype=int)
-    label = np.where(np.isfinite(dist[np.arange(x.shape[0]), label]), label, -1)
+    usable = live & ~np.isnan(centers).any(axis=1)
+    if not usable.any():
+        return np.full(x.shape[0], -1), np.full(x.shape[0], np.nan)
+    dist[:, ~usable] = np.inf
+    label = np.argmin(dist, axis=1)
+    # Where all squares overflow, all centers are equally far and the first usable one counts.
+    label = np.where(np.isinf(dist[np.arange(x.shape[0]), label]), np.argmax(usable), label)
     d2 = np.where(label >= 0, acc[np.arange(x.shape[0]), np.maximum(label, 0)], np.nan)
     return label, d2
 

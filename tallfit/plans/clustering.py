@@ -34,7 +34,7 @@ from tallfit.operators.kmeans import (
 from tallfit.operators.progress import IterationLog
 from tallfit.plans.features import embedding_rows
 from tallfit.session import new_output_dir
-from tallfit.sources.outputs import write_table
+from tallfit.sources.outputs import read_existing, write_table
 from tallfit.sources.points import VALID_POINTS_SQL, valid_points
 from tallfit.sources.tables import read_table
 
@@ -263,18 +263,16 @@ def kmeans_restart_after_stop(spark: SparkSession, data_dir: str, work_dir: str
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    """True when a complete Parquet table exists at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """True once the table at ``path`` was written in full, which a marker beside it says."""
+    return read_existing(spark, f"{path}-complete") is not None
 
 
 def _restartable(spark: SparkSession, data_dir: str, work_dir: str, final: str) -> DataFrame:
     log = IterationLog(spark, f"{work_dir}/progress")
     _, runs = _fit_given_sets(spark, data_dir, log=log)
-    return write_table(spark.createDataFrame(run_rows(runs), _RESULT_SCHEMA), final)
+    out = write_table(spark.createDataFrame(run_rows(runs), _RESULT_SCHEMA), final)
+    spark.range(1).write.mode("overwrite").parquet(f"{final}-complete")
+    return out
 
 
 def point_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,10 +140,11 @@ def ols_coefficient_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _single_model(models: DataFrame) -> DataFrame:
-    row = models.select("status").first()
+    row = models.first()
     if row is None or row["status"] != OK:
         raise RankDeficientDesign("design matrix is rank deficient; no coefficients")
-    return coefficient_rows(models)
+    # The one row is at hand; built from it, the result doesn't fit the model again.
+    return coefficient_rows(models.sparkSession.createDataFrame([row], models.schema))
 
 
 def lineitem_price_ols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -264,7 +264,7 @@ def gd_step_size_search(spark: SparkSession, data_dir: str, steps=STEP_GRID) ->
         F.avg((F.col("prediction") - F.col("label")) ** 2).alias("mse")
     )
     finite_mse = F.when(F.col("mse").between(-1.7976931348623157e308, 1.7976931348623157e308), F.col("mse"))
-    out = trained.join(err, ["dataset_id", "step_size"]).select(
+    out = trained.join(err, ["dataset_id", "step_size"], "left").select(
         "dataset_id", "step_size", "iterations", finite_mse.alias("mse_test")
     )
     rank = F.row_number().over(

@@ -18,6 +18,7 @@ from tallfit.plans.features import INGEST_FEATURE_LINES_SQL, ingest_feature_line
 from tallfit.plans.labeled import INGEST_LABELED_LINES_SQL, ingest_labeled_lines
 from tallfit.session import new_output_dir
 from tallfit.sources.models import current_versions, score
+from tallfit.sources.outputs import read_existing
 from tallfit.sources.tables import read_table
 
 _VERSION_SCHEMA = T.StructType(
@@ -37,10 +38,8 @@ def merge_versions(spark: SparkSession, registry_dir: str, batch: DataFrame) ->
     batch again appends nothing and rebuilds the same registry.
     """
     versions_path = f"{registry_dir}/versions"
-    try:
-        seen = spark.read.schema(_VERSION_SCHEMA).parquet(versions_path)
-        seen.schema
-    except Exception:
+    seen = read_existing(spark, versions_path, _VERSION_SCHEMA)
+    if seen is None:
         seen = spark.createDataFrame([], _VERSION_SCHEMA)
     fresh = batch.select("dataset_id", "model_id", "saved_at").dropDuplicates(["model_id"])
     fresh.join(seen.select("model_id"), "model_id", "left_anti").select(

@@ -21,32 +21,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallfit.functions.timeutil import utc_day, utc_hour_start
+from tallfit.functions.timeutil import utc_day, utc_hour_start, utc_midnight
 from tallfit.operators.joins import bounded_broadcast
-from tallfit.operators.simple import simple_regression, with_coefficients, with_statistics
+from tallfit.operators.simple import simple_regression, with_coefficients, with_statistics, xy_moments
 from tallfit.session import new_output_dir
+from tallfit.sources.outputs import read_existing
 from tallfit.sources.tables import read_table
-from tallfit.streaming.replay import land_in_arrival_order, run_until_done, stop_after_batches, stream_source
+from tallfit.streaming.replay import arrivals, land_in_arrival_order, run_until_done, stop_after_batches, stream_source
 
 OBS_COLUMNS = ["obs_id", "dataset_id", "observed_at", "received_at", "x", "y"]
 
 # Readings are kept for their hourly window when they arrive within this delay after it.
 ALLOWED_LATENESS = "2 hours"
-
-
-def _moments(df: DataFrame, *keys) -> DataFrame:
-    x, y = F.col("x"), F.col("y")
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(x).alias("sum_x"),
-        F.sum(x * x).alias("sum_x2"),
-        F.sum(y).alias("sum_y"),
-        F.avg(x).alias("mean_x"),
-        F.avg(y).alias("mean_y"),
-        F.regr_sxx(y, x).alias("sxx"),
-        F.regr_syy(y, x).alias("syy"),
-        F.regr_sxy(y, x).alias("sxy"),
-    )
+# One from the start of its hour is then this old.
+OLDEST_ON_ARRIVAL = "3 hours"
 
 
 def _fits(moments: DataFrame, *keys) -> DataFrame:
@@ -69,9 +57,8 @@ def _snapshot_writer(sink_dir: str, keys: list[str], incremental: bool):
 
 
 def _latest_snapshot(spark: SparkSession, sink_dir: str, before: int | None = None) -> DataFrame | None:
-    try:
-        snaps = spark.read.parquet(sink_dir)
-    except Exception:
+    snaps = read_existing(spark, sink_dir)
+    if snaps is None:
         return None
     ids = snaps.select("batch").distinct()
     if before is not None:
@@ -86,7 +73,7 @@ def start_pair_fit(spark: SparkSession, schema: T.StructType, landing_dir: str,
     """Start the running-fit query over ``landing_dir``; state and snapshots in ``work_dir``."""
     rows = stream_source(spark, schema, landing_dir)
     clean = rows.dropDuplicates(["obs_id"]).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    moments = _moments(clean, "dataset_id")
+    moments = xy_moments(clean, ["dataset_id"])
     return (
         moments.writeStream.outputMode("complete")
         .foreachBatch(_snapshot_writer(f"{work_dir}/fits", ["dataset_id"], incremental=False))
@@ -160,30 +147,17 @@ def stream_windowed_fit(spark: SparkSession, data_dir: str, work_dir: str | None
     """Fits per stream and UTC hour of event time, with readings up to two hours late.
 
     A reading counts for its window only if ``received_at <= window end + 2 h``; later
-    ones are dropped and counted per data set (``work_dir/late``). The event-time
-    watermark (two hours) lets Spark finalize windows and evict their state; updated
-    windows are merged into keyed snapshots after every micro-batch.
+    ones are dropped and counted per data set (``work_dir/late``). Such a reading may be
+    up to three hours old when it arrives, which is the watermark's delay; each range of
+    arrival times is one micro-batch, whatever the number of its files, so the watermark
+    never runs ahead of a reading that counts. Updated windows are merged into keyed
+    snapshots after every micro-batch.
     """
     work_dir = work_dir or new_output_dir(spark, "stream_windowed_fit")
     obs = read_table(spark, data_dir, "observations", *OBS_COLUMNS)
     landing = f"{work_dir}/landing"
-    land_in_arrival_order(obs, "received_at", landing, n_files)
-    rows = _window_rows(
-        stream_source(spark, obs.schema, landing).withWatermark("observed_at", ALLOWED_LATENESS)
-        .dropDuplicates(["obs_id"])
-    )
-    kept = rows.where(F.col("on_time") & F.col("x").isNotNull() & F.col("y").isNotNull())
-    moments = _moments(kept, "dataset_id", F.window("observed_at", "1 hour").alias("w")).select(
-        "dataset_id", F.col("w.start").alias("window_start"), *[c for c in
-        ["n", "sum_x", "sum_x2", "sum_y", "mean_x", "mean_y", "sxx", "syy", "sxy"]]
-    )
-    fits_q = (
-        moments.writeStream.outputMode("update")
-        .foreachBatch(_snapshot_writer(f"{work_dir}/fits", ["dataset_id", "window_start"], incremental=True))
-        .option("checkpointLocation", f"{work_dir}/checkpoint_fits")
-        .trigger(availableNow=True)
-        .start()
-    )
+    for _ in arrivals(obs, "received_at", landing, n_files):
+        run_until_done(_windowed_fit_query(spark, obs.schema, landing, work_dir))
     late_rows = _window_rows(stream_source(spark, obs.schema, landing).dropDuplicates(["obs_id"])).where(
         ~F.col("on_time")
     )
@@ -195,12 +169,31 @@ def stream_windowed_fit(spark: SparkSession, data_dir: str, work_dir: str | None
         .trigger(availableNow=True)
         .start()
     )
-    run_until_done(fits_q)
     run_until_done(late_q)
     snap = _latest_snapshot(spark, f"{work_dir}/fits").drop("batch")
     return _fits(snap, "dataset_id", "window_start").select("dataset_id", "window_start", "n", "slope", "intercept")
 
 
+def _windowed_fit_query(spark: SparkSession, schema, landing: str, work_dir: str):
+    """Take in all readings that have landed since the last run as one micro-batch."""
+    rows = _window_rows(
+        stream_source(spark, schema, landing, files_per_batch=None).withWatermark("observed_at", OLDEST_ON_ARRIVAL)
+        .dropDuplicates(["obs_id"])
+    )
+    kept = rows.where(F.col("on_time") & F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = xy_moments(kept, ["dataset_id", F.window("observed_at", "1 hour").alias("w")]).select(
+        "dataset_id", F.col("w.start").alias("window_start"), *[c for c in
+        ["n", "sum_x", "sum_x2", "sum_y", "mean_x", "mean_y", "sxx", "syy", "sxy"]]
+    )
+    return (
+        moments.writeStream.outputMode("update")
+        .foreachBatch(_snapshot_writer(f"{work_dir}/fits", ["dataset_id", "window_start"], incremental=True))
+        .option("checkpointLocation", f"{work_dir}/checkpoint_fits")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def stream_late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stream and UTC day: readings, readings too late for their hourly window, worst delay."""
     obs = read_table(spark, data_dir, "observations", "obs_id", "dataset_id", "observed_at", "received_at")
@@ -230,21 +223,22 @@ def daily_fit_upsert(
     work_dir = work_dir or new_output_dir(spark, "daily_fit_upsert")
     obs = read_table(spark, data_dir, "observations", *OBS_COLUMNS)
     store, target_dir = f"{work_dir}/received", f"{work_dir}/target"
-    bounds = obs.agg(F.min("received_at"), F.max("received_at")).first()
-    day, last = bounds[0].date(), bounds[1].date()
+    bounds = obs.agg(F.min(utc_day("received_at")), F.max(utc_day("received_at"))).first()
+    day, last = bounds
     version = 0
     target = spark.createDataFrame([], _DAY_FIT_SCHEMA)
-    while day <= last:
+    while day is not None and day <= last:
         end = day + dt.timedelta(days=batch_days)
-        batch = obs.where((F.to_date("received_at") >= F.lit(day)) & (F.to_date("received_at") < F.lit(end)))
+        batch = obs.where((F.col("received_at") >= utc_midnight(day)) & (F.col("received_at") < utc_midnight(end)))
         touched = bounded_broadcast(
             batch.select("dataset_id", utc_day("observed_at").alias("day")).distinct()
         )
-        try:
-            # Copies of a reading share its day, so only touched days need checking.
-            seen = spark.read.parquet(store).join(touched, ["dataset_id", "day"], "left_semi").select("obs_id")
-        except Exception:
+        stored = read_existing(spark, store)
+        if stored is None:
             seen = spark.createDataFrame([], "obs_id bigint")
+        else:
+            # Copies of a reading share its day, so only touched days need checking.
+            seen = stored.join(touched, ["dataset_id", "day"], "left_semi").select("obs_id")
         fresh_rows = batch.dropDuplicates(["obs_id"]).join(seen, "obs_id", "left_anti")
         fresh_rows.withColumn("day", utc_day("observed_at")).write.mode("append").partitionBy("day").parquet(store)
         # The store is partitioned by day, so the join below reads only touched days.

@@ -18,6 +18,7 @@ from tallfit.operators.kmeans import KMeansRun, as_list, cluster_stats
 from tallfit.plans.clustering import CenterSets
 from tallfit.session import new_output_dir
 from tallfit.sources.points import POINT_COLUMNS, invalid_reason
+from tallfit.sources.outputs import read_existing
 from tallfit.sources.tables import dataset_dims, read_table
 from tallfit.streaming.replay import land_in_arrival_order, run_until_done, stream_source
 
@@ -118,11 +119,8 @@ def stream_kmeans_update(
         return {r.run: (r.group, [np.asarray(c) for c in r.centers], [0.0] * len(r.centers), 0) for r in runs}
 
     def load(before: int):
-        try:
-            snaps = spark.read.parquet(state_dir)
-            last = snaps.where(F.col("batch") < before).agg(F.max("batch")).first()[0]
-        except Exception:
-            last = None
+        snaps = read_existing(spark, state_dir)
+        last = None if snaps is None else snaps.where(F.col("batch") < before).agg(F.max("batch")).first()[0]
         if last is None:
             return initial()
         state: dict = {}

@@ -9,17 +9,23 @@ Rows are written unchanged.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def land_in_arrival_order(df: DataFrame, order_col: str, landing_dir: str, n_files: int, start: int = 0) -> list[str]:
-    """Write ``df`` as ``n_files`` folders of consecutive ``order_col`` ranges.
+    """Write all ranges of ``arrivals`` at once; returns their folders in arrival order."""
+    return list(arrivals(df, order_col, landing_dir, n_files, start))
+
+
+def arrivals(df: DataFrame, order_col: str, landing_dir: str, n_files: int, start: int = 0) -> Iterator[str]:
+    """Write ``df`` as ``n_files`` folders of consecutive ``order_col`` ranges, one at each step.
 
     Folder ``landing_dir/arrival=<i>`` holds the i-th range; the range bounds are
-    approximate quantiles of ``order_col``, so no task gathers the data. Returns the
-    folder paths in arrival order. Each folder is written by its own job, so the
+    approximate quantiles of ``order_col``, so no task gathers the data. Yields each
+    folder's path once it is written. Each folder is written by its own job, so the
     file source sees them appear in order.
     """
     bounds = (
@@ -29,7 +35,6 @@ def land_in_arrival_order(df: DataFrame, order_col: str, landing_dir: str, n_fil
         if n_files > 1 else []
     )
     edges = [None, *bounds, None]
-    paths = []
     for i in range(n_files):
         lo, hi = edges[i], edges[i + 1]
         key = F.col(order_col).cast("double")
@@ -40,24 +45,19 @@ def land_in_arrival_order(df: DataFrame, order_col: str, landing_dir: str, n_fil
             cond = cond & (key <= F.lit(hi))
         path = f"{landing_dir}/arrival={start + i:05d}"
         df.where(cond).write.mode("overwrite").parquet(path)
-        paths.append(path)
-    return paths
+        yield path
 
 
-def run_until_done(query, timeout_s: float = 600.0) -> None:
+def run_until_done(query) -> None:
     """Wait for an ``availableNow`` query to finish and surface its error, if any."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("streaming query did not finish in time")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def stop_after_batches(query, batches: int, timeout_s: float = 600.0) -> None:
+def stop_after_batches(query, batches: int) -> None:
     """Let a running query complete ``batches`` micro-batches, then stop it."""
-    deadline = time.monotonic() + timeout_s
-    while query.isActive and time.monotonic() < deadline:
+    while query.isActive:
         progress = query.recentProgress
         if len([p for p in progress if p.get("numInputRows", 0) > 0]) >= batches:
             break
@@ -65,11 +65,9 @@ def stop_after_batches(query, batches: int, timeout_s: float = 600.0) -> None:
     query.stop()
 
 
-def stream_source(spark: SparkSession, schema, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Read the landed folders as a stream, a bounded number of files per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
+def stream_source(spark: SparkSession, schema, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Read the landed folders as a stream, ``files_per_batch`` files per micro-batch or all that are there."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
