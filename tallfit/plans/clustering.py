@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tallfit.functions.hashing import seeded_uniform
 from tallfit.functions.timeutil import utc_instant
-from tallfit.functions.vectors import center_distances, euclidean, nearest_index
+from tallfit.functions.vectors import center_distances, euclidean, nearest_index, squared_distance
 from tallfit.operators.joins import bounded_broadcast
 from tallfit.operators.kmeans import (
     KEEP,
@@ -311,6 +311,51 @@ def kmeans_farthest_points(spark: SparkSession, data_dir: str, top: int = 20) ->
     return ranked.select("set_id", F.col("position").cast("int"), "point_id", "cluster", "distance")
 
 
+def kmeans_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean silhouette of every center set's final clusters over all points, and the best set.
+
+    Distances are squared, so a point's mean distance to a whole cluster follows from the cluster's
+    mean and spread, and no pair of points is formed. Sets with fewer than two clusters that hold
+    points are left out; of equally good sets the one with the smallest ``set_id`` is best.
+    """
+    with cached_points(valid_points(spark, data_dir).select("dataset_id", "features"), "dataset_id") as cached:
+        sets, runs = _fit_given_sets(spark, data_dir, points=cached)
+        stats = cluster_stats(_kernel_view(cached), runs, sets.dims)
+        rows = []
+        for r in runs:
+            clusters = []
+            for c, center in enumerate(r.centers):
+                n, sse, _, sums = stats.get((r.run, c), (0, 0.0, 0.0, None))
+                if n:
+                    mean = sums / n
+                    clusters.append((n, as_list(mean), max(float(sse / n - ((mean - center) ** 2).sum()), 0.0)))
+                else:
+                    clusters.append(None)
+            if sum(c is not None for c in clusters) > 1:
+                rows.append((int(r.run), int(r.group), [as_list(c) for c in r.centers], clusters))
+        table = spark.createDataFrame(
+            rows, "set_id bigint, dataset_id bigint, centers array<array<double>>, "
+            "clusters array<struct<n:bigint,mean:array<double>,spread:double>>",
+        )
+        joined = cached.join(bounded_broadcast(table), "dataset_id")
+        own = joined.withColumn("_own", nearest_index(center_distances(F.col("features"), F.col("centers"))))
+        far = own.withColumn("_far", F.transform("clusters", lambda c: squared_distance(F.col("features"), c["mean"]) + c["spread"]))
+        size = F.get("clusters", F.col("_own"))["n"]
+        a = F.get("_far", F.col("_own")) * size / (size - 1)
+        b = F.array_min(F.filter("_far", lambda d, i: i != F.col("_own")))
+        value = F.when((size > 1) & (F.greatest("_a", "_b") > 0), (F.col("_b") - F.col("_a")) / F.greatest("_a", "_b")).otherwise(0.0)
+        scored = far.withColumns({"_a": F.when(size > 1, a), "_b": b}).withColumn("_value", value)
+        means = scored.groupBy("set_id", "dataset_id").agg(
+            F.first(F.size(F.filter("clusters", lambda c: c.isNotNull()))).alias("clusters"),
+            F.count(F.lit(1)).alias("n"), F.avg("_value").alias("silhouette"),
+        )
+        means = write_table(means, new_output_dir(spark, "silhouette"))
+    sets_of = Window.partitionBy("dataset_id")
+    good = F.col("silhouette") > F.max("silhouette").over(sets_of) - 1e-9
+    ranked = means.withColumn("_good", F.when(good, F.col("set_id")))
+    return ranked.withColumn("best", F.coalesce(F.col("set_id") == F.min("_good").over(sets_of), F.lit(False))).drop("_good")
+
+
 _TRACE_SCHEMA = "set_id bigint, t int, assigned_sse double, max_shift double, live_centers int"
 
 
