@@ -36,6 +36,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallfit.operators.arrays import uniform_vector_matrix, vector_matrix
@@ -234,7 +235,8 @@ def fit_runs(
     """Iterate every run until it converges or reaches ``max_iter``.
 
     ``points`` has ``group`` and ``features``; it is persisted for the iterations and
-    released afterwards. ``progress(runs)`` is called after each completed iteration.
+    released afterwards. Groups whose runs have all stopped are filtered out, so Spark
+    skips their cached batches. ``progress(runs)`` is called after each completed iteration.
     """
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1")
@@ -243,11 +245,14 @@ def fit_runs(
         pts = cache_by_group(pts)
     try:
         tasks = task_count(pts)
+        scanned, groups = pts, {r.group for r in runs}
         while True:
             live = [r for r in runs if not r.done and r.t < max_iter]
             if not live:
                 break
-            stats = cluster_stats(pts, live, dims, tasks)
+            if (going := {r.group for r in live}) != groups:
+                scanned, groups = pts.where(F.col("group").isin(list(going))), going
+            stats = cluster_stats(scanned, live, dims, tasks)
             for r in live:
                 lloyd_update(r, stats, on_empty, tol)
                 if r.t >= max_iter:

@@ -454,15 +454,17 @@ def seeded_starts(vectors: DataFrame, key: str, id_col: str, runs: DataFrame, k,
 
     ``runs`` holds the group ``key`` and the run columns; ``k`` is an int or a column
     of ``runs``. A vector's rank key is ``u(hash_parts..., id)`` (ties to the smaller
-    id), and the chosen vectors become clusters 0 ... k-1 in that order. A window
-    group limit keeps at most ``k`` rows per run in every task before the shuffle.
+    id), and the chosen vectors become clusters 0 ... k-1 in that order. Only ids are
+    ranked, and a window group limit keeps at most ``k`` of them per run in every task
+    before the shuffle; the vectors of the few chosen ids are looked up afterwards.
     """
     run_cols = [c for c in runs.columns if c != key]
-    paired = vectors.join(F.broadcast(runs), key)
+    paired = vectors.select(key, id_col).join(F.broadcast(runs), key)
     u = seeded_uniform(*[F.col(c) for c in hash_parts], F.col(id_col))
     order = Window.partitionBy(key, *run_cols).orderBy(u, F.col(id_col))
     limit = F.col(k) if isinstance(k, str) else F.lit(k)
-    return paired.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= limit).select(
+    chosen = paired.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= limit)
+    return vectors.join(bounded_broadcast(chosen), [key, id_col]).select(
         key, *run_cols, (F.col("_rank") - 1).cast("int").alias("cluster"), "features"
     )
 

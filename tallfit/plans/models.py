@@ -14,11 +14,12 @@ from pyspark.sql import types as T
 
 from tallfit.functions.vectors import dot
 from tallfit.operators.joins import bounded_broadcast
+from tallfit.operators.ols import ols_models, predict
 from tallfit.plans.features import INGEST_FEATURE_LINES_SQL, ingest_feature_lines
 from tallfit.plans.labeled import INGEST_LABELED_LINES_SQL, ingest_labeled_lines
 from tallfit.session import new_output_dir
 from tallfit.sources.models import current_versions, score
-from tallfit.sources.outputs import read_existing
+from tallfit.sources.outputs import read_existing, write_table
 from tallfit.sources.tables import read_table
 
 _VERSION_SCHEMA = T.StructType(
@@ -107,6 +108,43 @@ def saved_model_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def promote_better_models(spark: SparkSession, data_dir: str, store_dir: str | None = None, folds: int = 5) -> DataFrame:
+    """Refit every data set's model and save it where it beats the current one on held-out lines.
+
+    Lines with ``line_id mod folds = 0`` are held out. ``store_dir/models`` holds the saved models and
+    the promoted ones, each the successor of the model it replaces, so a rerun adds nothing. A model
+    that can't be fitted, or doesn't fit the features, has no error.
+    """
+    store = f"{store_dir or new_output_dir(spark, 'model_store')}/models"
+    models = read_table(spark, data_dir, "linear_models")
+    latest = current_versions(models.select("dataset_id", "model_id", "saved_at")).select("model_id")
+    current = bounded_broadcast(models.join(latest, "model_id").select("dataset_id", F.col("model_id").alias("current_model_id"), "saved_at", "intercept", "weights"))
+    records, by = model_records(spark, data_dir), ["source", "dataset_id"]
+    held_out = F.col("line_id") % folds == 0
+    new = bounded_broadcast(ols_models(records.where(~held_out), by).select(*by, "coefficients", "status"))
+    scored = predict(records.where(held_out), new, by).join(current, "dataset_id", "left")
+    old = F.col("intercept") + dot(F.col("weights"), F.col("features"))
+    tested = scored.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_test"), F.first("current_model_id").alias("current_model_id"),
+        F.avg((old - F.col("label")) ** 2).alias("mse_current"), F.avg((F.col("fitted") - F.col("label")) ** 2).alias("mse_new"),
+    )
+    better = F.col("mse_new").isNotNull() & (F.col("mse_current").isNull() | (F.col("mse_current") > F.col("mse_new")))
+    result = write_table(tested.withColumn("promoted", better), new_output_dir(spark, "model_tests"))
+
+    seen = read_existing(spark, store, models.schema)
+    if seen is None:
+        models.write.parquet(store)
+        seen = spark.read.schema(models.schema).parquet(store)
+    successor = F.abs(F.xxhash64(*by, F.coalesce("current_model_id", F.lit(-1))))
+    saved_at = F.greatest(F.current_timestamp(), F.col("saved_at") + F.expr("interval 1 second"))
+    promoted = result.where("promoted").join(new, by).join(current.select("dataset_id", "saved_at"), "dataset_id", "left").select(
+        successor.alias("model_id"), "dataset_id", saved_at.alias("saved_at"), F.get("coefficients", F.lit(0)).alias("intercept"),
+        F.slice("coefficients", 2, F.size("coefficients") - 1).alias("weights"), F.lit(0).alias("iterations"), F.lit(0.0).alias("step_size"),
+    )
+    promoted.join(seen.select("model_id"), "model_id", "left_anti").select(models.columns).write.mode("append").parquet(store)
+    return result
+
+
 # Check SQL (DuckDB) for the registry: latest version per data set and version count.
 UPSERT_MODEL_REGISTRY_SQL = """
 WITH r AS (
