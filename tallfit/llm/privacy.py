@@ -87,13 +87,13 @@ def sanitise(docs: DataFrame, share: float = 0.8) -> DataFrame:
     spans = personal_spans(docs.select("doc_id", "text"), share).where("kind is not null")
     entry = F.struct("start", "end", F.when(F.col("fully"), "").otherwise(F.concat(F.lit("["), F.upper("kind"), F.lit("]"))).alias("label"))
     per_text = spans.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.array_sort(F.collect_set(entry)).alias("_spans"))
-    joined = docs.join(per_text, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_hash")), "left")
+    joined = docs.join(per_text, docs["doc_id"].eqNullSafe(per_text["_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == per_text["_hash"]), "left")
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("out"))
-    text = F.col("text")
+    text, found = docs["text"], per_text["_spans"]
 
     def step(a: Column, s: Column) -> Column:
         new = F.concat(a["out"], F.array(F.substring(text, (a["at"] + 1).cast("int"), (s["start"] - a["at"]).cast("int")), s["label"]))
         return F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.when(s["start"] >= a["at"], new).otherwise(a["out"]).alias("out"))
 
-    clean = F.aggregate("_spans", start, step, lambda a: F.concat(F.array_join(a["out"], ""), F.substring(text, (a["at"] + 1).cast("int"), F.length(text))))
-    return joined.select(*[F.when(F.col("_spans").isNull(), text).otherwise(clean).alias("text") if c == "text" else docs[c] for c in docs.columns])
+    clean = F.aggregate(found, start, step, lambda a: F.concat(F.array_join(a["out"], ""), F.substring(text, (a["at"] + 1).cast("int"), F.length(text))))
+    return joined.select(*[F.when(found.isNull(), text).otherwise(clean).alias("text") if c == "text" else docs[c] for c in docs.columns])
