@@ -503,20 +503,17 @@ def kmeans_best_of_restarts(spark: SparkSession, data_dir: str, k: int = 5, n_ru
     return spark.createDataFrame(rows, "dataset_id bigint, cluster int, best_run int, center array<double>, n bigint, sse double")
 
 
-def approx_kmeans_sample(
-    spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 7, min_points: int = 500
-) -> DataFrame:
-    """Approximate k-means centers of each large point set from a seeded sample.
-
-    Data sets with at least ``min_points`` valid points are sampled at ``fraction``
-    (a point is kept when ``u(seed, point_id) < fraction``, so the sample does not
-    depend on partitioning); every usable center set of those data sets is then
-    fitted on its sample only. Returns the final centers with the sample size and
-    each cluster's count in the last iteration.
+def approx_kmeans_sample(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 7) -> DataFrame:
+    """Approximate k-means centers of each point set from a seeded sample.
+
+    Every data set is sampled at ``fraction``, whatever its size (a point is kept when
+    ``u(seed, point_id) < fraction``, so the sample does not depend on partitioning, and
+    copies of a point are left out before they are shuffled); every usable center set is
+    then fitted on its sample only. Returns the final centers with the sample size, by
+    which small samples can be told, and each cluster's count in the last iteration.
+    Data sets without a sampled point give no rows.
     """
-    pts = valid_points(spark, data_dir)
-    big = pts.groupBy("dataset_id").count().where(F.col("count") >= min_points).select("dataset_id")
-    sample = pts.join(F.broadcast(big), "dataset_id").where(seeded_uniform(F.lit(seed), F.col("point_id")) < fraction)
+    sample = valid_points(spark, data_dir).where(seeded_uniform(F.lit(seed), F.col("point_id")) < fraction)
     _, runs = _fit_given_sets(spark, data_dir, points=sample)
     rows = run_rows(runs)
     sizes = {row["dataset_id"]: row["count"] for row in sample.groupBy("dataset_id").count().collect()}

@@ -216,17 +216,18 @@ def daily_fit_upsert(
 
     Readings arrive in ``received_at`` order, ``batch_days`` days per batch. Each batch
     is appended to the received store (new ``obs_id`` only), the (stream, day) keys it
-    touches are recomputed from the store, and those rows replace the target's rows
-    in a new target version. Replaying a batch appends nothing and rewrites the same
-    days, so the final target equals the fit of all readings at once.
+    touches are recomputed from the store, and only those rows are written to the target,
+    as its next version; a key's row is the one of its latest version. Replaying a batch
+    adds no readings and recomputes the same days, so the final target equals the fit
+    of all readings at once.
     """
     work_dir = work_dir or new_output_dir(spark, "daily_fit_upsert")
     obs = read_table(spark, data_dir, "observations", *OBS_COLUMNS)
     store, target_dir = f"{work_dir}/received", f"{work_dir}/target"
     bounds = obs.agg(F.min(utc_day("received_at")), F.max(utc_day("received_at"))).first()
     day, last = bounds
-    version = 0
-    target = spark.createDataFrame([], _DAY_FIT_SCHEMA)
+    earlier = read_existing(spark, target_dir)
+    version = 0 if earlier is None else 1 + earlier.agg(F.max("version")).first()[0]
     while day is not None and day <= last:
         end = day + dt.timedelta(days=batch_days)
         batch = obs.where((F.col("received_at") >= utc_midnight(day)) & (F.col("received_at") < utc_midnight(end)))
@@ -246,13 +247,14 @@ def daily_fit_upsert(
         fresh = simple_regression(
             received.join(touched, ["dataset_id", "day"]), "x", "y", by=["dataset_id", "day"], residual_pass=False
         ).select("dataset_id", "day", "n", "slope", "intercept", "r2")
-        merged = target.join(touched, ["dataset_id", "day"], "left_anti").unionByName(fresh)
-        path = f"{target_dir}/version={version:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        target = spark.read.parquet(path)
+        fresh.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(target_dir)
         version += 1
         day = end
-    return target
+    versions = read_existing(spark, target_dir)
+    if versions is None:
+        return spark.createDataFrame([], _DAY_FIT_SCHEMA)
+    latest = F.max_by(F.struct("n", "slope", "intercept", "r2"), "version").alias("fit")
+    return versions.groupBy("dataset_id", "day").agg(latest).select("dataset_id", "day", "fit.*")
 
 
 # Check SQL (DuckDB) for the late-row report (hours and days in UTC).

@@ -137,8 +137,8 @@ def test_error_by_k_is_reproducible(spark, sf001):
 
 def test_sample_of_everything_equals_full_fit(spark, sf001):
     full = {(r["set_id"], r["cluster"]): r for r in clustering.kmeans_per_dataset(spark, sf001).collect()}
-    sampled = clustering.approx_kmeans_sample(spark, sf001, fraction=1.0, min_points=0).collect()
-    assert sampled
+    sampled = clustering.approx_kmeans_sample(spark, sf001, fraction=1.0).collect()
+    assert {r["set_id"] for r in sampled} == {s for (s, _), r in full.items() if r["n"]}
     for r in sampled:
         f = full[(r["set_id"], r["cluster"])]
         assert (r["n"], r["iterations"], r["converged"]) == (f["n"], f["iterations"], f["converged"])

@@ -24,7 +24,7 @@ def test_late_row_report_matches_sql(spark, sf001):
     assert_same_rows(got, duckdb_rows(sf001, stream_pairs.STREAM_LATE_ROW_REPORT_SQL), ["dataset_id", "day"], rel=1e-9)
 
 
-def test_daily_upsert_equals_fit_over_all_rows(spark, sf0001):
+def test_daily_upsert_equals_fit_over_all_rows(spark, sf0001, work_dir):
     from pyspark.sql import functions as F
 
     from tallfit.operators.simple import simple_regression
@@ -35,8 +35,13 @@ def test_daily_upsert_equals_fit_over_all_rows(spark, sf0001):
     want = simple_regression(obs, "x", "y", by=["dataset_id", "day"], residual_pass=False).select(
         "dataset_id", "day", "n", "slope", "intercept", "r2"
     )
-    got = stream_pairs.daily_fit_upsert(spark, sf0001, batch_days=3)
-    assert_same_rows(got.collect(), [r.asDict() for r in want.collect()], ["dataset_id", "day"], rel=1e-9)
+    rows = [r.asDict() for r in want.collect()]
+    for batch_days in (10, 15):  # the second run replays all readings into the same tables
+        got = stream_pairs.daily_fit_upsert(spark, sf0001, work_dir, batch_days)
+        assert_same_rows(got.collect(), rows, ["dataset_id", "day"], rel=1e-9)
+    versions = spark.read.parquet(f"{work_dir}/target")
+    # Each batch writes only the days that it touches.
+    assert versions.where("version = 1").count() < len(rows)
 
 
 def test_stream_sink_holds_each_point_once(spark, sf0001):
