@@ -26,12 +26,12 @@ def _own_names(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without a recognisable language; fill in the language where it is missing.
+    """Drop null texts and texts without a letter; fill in the language where it is missing.
 
-    Null texts and texts without a letter go.
+    Where no document names its language, none can be learned: all are then ``und``.
     """
     plain = _own_names(docs)
-    found = language.identify(plain, language.fit(plain)).where(F.col("lang_pred") != language.UNKNOWN)
+    found = language.identify(plain, language.fit(plain)).where(F.col("text").rlike(r"\p{L}"))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(plain.columns).toDF(*docs.columns)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -52,6 +53,14 @@ def test_stages_drop_what_they_should_and_keep_all_columns(spark, tables):
     assert len(last) == len(rows) and all(len(r["tokens"]) == r["n_tokens"] > 0 for r in last)
 
 
+def test_texts_stay_when_no_language_is_known(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    unlabeled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabeled, tables).collect()
+    assert len(kept) == docs.count() - 3 and {r["lang"] for r in kept} == {"und"}
+    assert not {r["doc_id"] for r in kept} & {22, 23, 24}
+
+
 def test_stages_take_empty_tables(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
