@@ -1,17 +1,18 @@
 """Personal data: direct identifiers, and words that give their owners away.
 
-E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. Around each of
-them, words are weighed by what they reveal about it: from the whole corpus, the pointwise mutual
-information of word and identifier is compared with the identifier's information content. A word
-that carries more than a given share of it is generalised; one that occurs nowhere but next to the
-identifier reveals it fully and is removed.
+E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. The words of
+their documents are weighed by what they reveal about them: from the whole corpus, the pointwise
+mutual information of word and identifier is compared with the identifier's information content. A
+word that carries more than a given share of it is generalised; one that occurs in no document
+without the identifier reveals it fully and is removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallfit.session import new_output_dir
 from tallfit.llm.spans import Kind, find_spans
 
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
@@ -28,44 +29,103 @@ IDENTIFIERS = [
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", f"length({_DIGITS}) between 9 and 15"),
 ]
 TERM = "term"
-AROUND = 60
+# Words are runs of letters. Han characters are written without spaces: each pair of neighbours counts as a word.
+_LETTER = r"[\p{L}&&[^\p{IsHan}]]"
+_SKETCHES = 8
 
 
 def revealing_terms(spans: DataFrame, docs: DataFrame, share: float) -> DataFrame:
-    """Spans of the words next to identifiers that reveal more than ``share`` of them.
+    """Spans of the words that reveal more than ``share`` of an identifier, in all documents that hold both.
 
-    A word counts as evidence only if it stands next to the identifier in two different contexts,
-    so copies of one document prove nothing.
+    Words and identifiers are counted once per document. A word is no evidence if all documents that
+    it shares with the identifier are copies or near copies of one, or if chance explains it: among as
+    many words as there are documents, less than one may be expected to fit the identifier as well.
     """
-    known = spans.where("kind is not null").withColumn("entity", F.xxhash64("kind", F.lower("value")))
-    # Where the context was cut off, its outermost word may be a fragment.
-    before = known.select("*", _words(F.col("before"), F.col("start") - F.length("before"), F.length("before") == AROUND, F.lit(False)).alias("w"))
-    after = known.select("*", _words(F.col("after"), F.col("end"), F.lit(False), F.length("after") == AROUND).alias("w"))
-    near = before.union(after).select("row", "doc_id", "text_hash", "entity", F.xxhash64("before", "after").alias("context"), F.explode("w").alias("w"))
-    near = near.select("*", F.xxhash64("w.word").alias("word"), F.col("w.at").alias("start"), (F.col("w.at") + F.length("w.word")).alias("end"))
-    corpus = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("n_word"))
-    total = F.lit(float(corpus.agg(F.sum("n_word")).first()[0] or 1))
-    joint = near.groupBy("entity", "word").agg(F.count("*").alias("n_both"), (F.min("context") < F.max("context")).alias("twice"))
-    entities = near.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    scored = joint.where("twice").join(entities, "entity").join(corpus, "word")
-    information = F.log2(total / F.col("n_entity"))
-    mutual = F.log2(F.col("n_both") * total / (F.col("n_entity") * F.col("n_word")))
-    scored = scored.where((information > 0) & (mutual > share * information))
-    terms = near.join(scored.select("entity", "word", (F.col("n_both") >= F.col("n_word")).alias("fully")), ["entity", "word"])
+    spark = docs.sparkSession
+    held = spans.where("kind is not null").select("row", "doc_id", "text_hash", F.xxhash64("kind", F.lower("value")).alias("entity")).distinct()
+    per_entity = held.groupBy("entity", "text_hash").agg(F.count("*").alias("copies"))
+    several = per_entity.groupBy("entity").agg(F.sum("copies").alias("n_entity"), (F.min("text_hash") < F.max("text_hash")).alias("several"))
+    per_entity = per_entity.join(several.where("several").drop("several"), "entity")
+
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_hash"), "text")
+    corpus = texts.select(F.explode(_word_hashes(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word")).where("n_word > 1")
+    # Only texts that share an identifier with another one are looked at closely.
+    close = texts.join(per_entity.select("text_hash").distinct(), "text_hash", "left_semi")
+    close = close.select("text_hash", _word_hashes(F.col("text")).alias("words"), _sketch(F.col("text")).alias("sketch")).dropDuplicates(["text_hash"])
+    path = new_output_dir(spark, "shared-identifiers")
+    close.write.parquet(f"{path}/texts")
+    close = spark.read.schema(close.schema).parquet(f"{path}/texts")
+
+    total = F.lit(float(max(docs.count(), 1)))
+    both, entity, word = F.col("n_both"), F.col("n_entity"), F.col("n_word")
+    information = F.log2(total / entity)
+    words = close.select("text_hash", F.explode("words").alias("word")).join(corpus, "word")
+    # A word in too many documents can't reveal the identifier, even if it stands in all of the identifier's.
+    pairs = words.join(per_entity.join(close.select("text_hash", "sketch"), "text_hash"), "text_hash").where(F.log2(total / word) > share * information)
+    alike = sum(F.min(F.col("sketch")[k]).eqNullSafe(F.max(F.col("sketch")[k])).cast("int") for k in range(_SKETCHES))
+    joint = pairs.groupBy("entity", "word", "n_entity", "n_word").agg(F.sum("copies").alias("n_both"), (F.min("text_hash") < F.max("text_hash")).alias("several"), alike.alias("alike"))
+
+    def bits(n: Column, row: Column, column: Column) -> Column:
+        return F.when(n > 0, n * F.log2(n * total / (row * column))).otherwise(0.0)
+
+    surprise = (
+        bits(both, entity, word) + bits(entity - both, entity, total - word)
+        + bits(word - both, total - entity, word) + bits(total - entity - word + both, total - entity, total - word)
+    )
+    mutual = F.log2(both * total / (entity * word))
+    scored = joint.where(F.col("several") & (F.col("alike") < _SKETCHES / 2) & (information > 0) & (mutual > share * information) & (surprise > F.log2(total)))
+    revealing = pairs.select("text_hash", "entity", "word").join(scored.select("entity", "word", (both >= word).alias("fully")), ["entity", "word"])
+    per_text = revealing.groupBy("text_hash", "word").agg(F.max("fully").alias("fully")).groupBy("text_hash", "fully").agg(F.collect_set("word").alias("words"))
+    placed = _places(texts.join(per_text, "text_hash"))
+    terms = held.select("row", "doc_id", "text_hash").distinct().join(placed, "text_hash")
     return terms.select("row", "doc_id", "text_hash", F.lit(len(IDENTIFIERS)).alias("rank"), F.lit(TERM).alias("kind"), "start", "end", "fully")
 
 
-def _words(context: Column, offset: Column, cut_first: Column, cut_last: Column) -> Column:
-    """Words of three letters or more in a short context, with their offsets in the text."""
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<word:string,at:bigint>>").alias("out"))
-    words = F.split(F.lower(context), r"[^\p{L}]", -1)
-    placed = F.aggregate(words, empty, lambda a, w: F.struct(
-        (a["at"] + F.length(w) + 1).alias("at"),
-        F.concat(a["out"], F.array(F.struct(w.alias("word"), (offset + a["at"]).cast("bigint").alias("at")))).alias("out"),
-    ))["out"]
-    first, last = cut_first.cast("int"), cut_last.cast("int")
-    inner = F.slice(placed, first + 1, F.greatest(F.size(placed) - first - last, F.lit(0)))
-    return F.filter(inner, lambda w: F.length(w["word"]) >= 3)
+def _masked(text: Column) -> Column:
+    """``text`` with zeros in place of e-mail addresses, whose parts are no words of their own."""
+    email = IDENTIFIERS[0].pattern
+    filled = F.zip_with(F.split(text, email, -1), F.regexp_extract_all(text, F.lit(email), F.lit(0)), lambda gap, found: F.concat(
+        gap, F.coalesce(F.repeat(F.lit("0"), F.length(found)), F.lit("")),
+    ))
+    return F.when(F.contains(text, F.lit("@")), F.array_join(filled, "")).otherwise(text)
+
+
+def _words(masked: Column) -> Column:
+    return F.concat(F.regexp_extract_all(masked, F.lit(_LETTER + "+"), F.lit(0)), F.regexp_extract_all(masked, F.lit(r"(?=(\p{IsHan}{2}))"), F.lit(1)))
+
+
+def _word_hashes(text: Column) -> Column:
+    return F.array_distinct(F.transform(_words(_masked(text)), lambda w: F.xxhash64(F.lower(w))))
+
+
+def _sketch(text: Column) -> Column:
+    """Least hashes of neighbouring words; near copies have most of them in common."""
+    words = _words(text)
+    hashes = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.xxhash64(a, b))
+    return F.array(*[F.array_min(F.transform(hashes, lambda h, k=k: F.xxhash64(h, F.lit(k)))) for k in range(_SKETCHES)])
+
+
+def _places(texts: DataFrame) -> DataFrame:
+    """``(text_hash, fully, start, end)`` of all places of ``words`` (hashes) in ``text``."""
+    masked = texts.select("text_hash", "fully", "words", _masked(F.col("text")).alias("text"))
+    forms = F.filter(F.array_distinct(_words(F.col("text"))), lambda w: F.array_contains("words", F.xxhash64(F.lower(w))))
+    masked = masked.withColumn("forms", forms)
+    plain = F.array_join(F.filter("forms", lambda w: ~w.rlike(r"^\p{IsHan}")), "|")
+    han = F.array_join(F.filter("forms", lambda w: w.rlike(r"^\p{IsHan}")), "|")
+    # Pairs of Han characters may overlap: a character goes if a pair begins or ends with it.
+    pattern = F.concat_ws(
+        "|", F.when(plain != "", F.concat(F.lit(f"(?<!{_LETTER})(?:"), plain, F.lit(f")(?!{_LETTER})"))),
+        F.when(han != "", F.concat(F.lit("(?:(?="), han, F.lit(r")\p{IsHan}|\p{IsHan}(?<="), han, F.lit("))+"))),
+    )
+    masked = masked.withColumn("pattern", pattern).where("pattern != ''")
+    found = F.arrays_zip(
+        F.transform(F.split("text", F.col("pattern"), -1), lambda p: F.length(p)).alias("gap"),
+        F.transform(F.regexp_extract_all("text", F.col("pattern"), F.lit(0)), lambda m: F.length(m)).alias("size"),
+    )
+    each = masked.select("text_hash", "fully", F.posexplode(found).alias("n", "s")).select("text_hash", "fully", "n", "s.*")
+    each = each.where("size is not null").dropDuplicates(["text_hash", "fully", "n"])
+    end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("text_hash", "fully").orderBy("n"))
+    return each.withColumn("end", end).select("text_hash", "fully", (F.col("end") - F.col("size")).alias("start"), "end")
 
 
 def personal_spans(docs: DataFrame, share: float = 0.8) -> DataFrame:
@@ -74,7 +134,7 @@ def personal_spans(docs: DataFrame, share: float = 0.8) -> DataFrame:
     As ``find_spans``, with kind ``term`` for words and ``fully`` true for those to be removed. Every
     row of ``docs`` occurs; a null or empty text has no spans.
     """
-    spans = find_spans(docs, IDENTIFIERS, AROUND)
+    spans = find_spans(docs, IDENTIFIERS)
     terms = revealing_terms(spans, docs, share)
     return spans.select("row", "doc_id", "text_hash", "rank", "kind", "start", "end", F.lit(False).alias("fully")).union(terms)
 
