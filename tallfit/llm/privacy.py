@@ -48,10 +48,13 @@ def revealing_terms(spans: DataFrame, docs: DataFrame, share: float) -> DataFram
     per_entity = per_entity.join(several.where("several").drop("several"), "entity")
 
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_hash"), "text")
-    corpus = texts.select(F.explode(_word_hashes(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word")).where("n_word > 1")
+    corpus = texts.select(F.explode(F.array_distinct(_hashes(_masked(F.col("text"))))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word")).where("n_word > 1")
     # Only texts that share an identifier with another one are looked at closely.
     close = texts.join(per_entity.select("text_hash").distinct(), "text_hash", "left_semi")
-    close = close.select("text_hash", _word_hashes(F.col("text")).alias("words"), _sketch(F.col("text")).alias("sketch")).dropDuplicates(["text_hash"])
+    # Step by step, so that no text is split more than once.
+    close = close.select("text_hash", _masked(F.col("text")).alias("text")).select("text_hash", _hashes(F.col("text")).alias("all"))
+    close = close.select("text_hash", F.array_distinct("all").alias("words"), _neighbours(F.col("all")).alias("neighbours"))
+    close = close.select("text_hash", "words", _sketch(F.col("neighbours")).alias("sketch")).dropDuplicates(["text_hash"])
     path = new_output_dir(spark, "shared-identifiers")
     close.write.parquet(f"{path}/texts")
     close = spark.read.schema(close.schema).parquet(f"{path}/texts")
@@ -94,15 +97,17 @@ def _words(masked: Column) -> Column:
     return F.concat(F.regexp_extract_all(masked, F.lit(_LETTER + "+"), F.lit(0)), F.regexp_extract_all(masked, F.lit(r"(?=(\p{IsHan}{2}))"), F.lit(1)))
 
 
-def _word_hashes(text: Column) -> Column:
-    return F.array_distinct(F.transform(_words(_masked(text)), lambda w: F.xxhash64(F.lower(w))))
+def _hashes(masked: Column) -> Column:
+    return F.transform(_words(masked), lambda w: F.xxhash64(F.lower(w)))
 
 
-def _sketch(text: Column) -> Column:
+def _neighbours(hashes: Column) -> Column:
+    return F.zip_with(hashes, F.slice(hashes, 2, F.greatest(F.size(hashes), F.lit(1))), lambda a, b: F.xxhash64(a, b))
+
+
+def _sketch(neighbours: Column) -> Column:
     """Least hashes of neighbouring words; near copies have most of them in common."""
-    words = _words(text)
-    hashes = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.xxhash64(a, b))
-    return F.array(*[F.array_min(F.transform(hashes, lambda h, k=k: F.xxhash64(h, F.lit(k)))) for k in range(_SKETCHES)])
+    return F.array(*[F.array_min(F.transform(neighbours, lambda h, k=k: F.xxhash64(h, F.lit(k)))) for k in range(_SKETCHES)])
 
 
 def _places(texts: DataFrame) -> DataFrame:
@@ -110,8 +115,11 @@ def _places(texts: DataFrame) -> DataFrame:
     masked = texts.select("text_hash", "fully", "words", _masked(F.col("text")).alias("text"))
     forms = F.filter(F.array_distinct(_words(F.col("text"))), lambda w: F.array_contains("words", F.xxhash64(F.lower(w))))
     masked = masked.withColumn("forms", forms)
-    plain = F.array_join(F.filter("forms", lambda w: ~w.rlike(r"^\p{IsHan}")), "|")
-    han = F.array_join(F.filter("forms", lambda w: w.rlike(r"^\p{IsHan}")), "|")
+    masked = masked.withColumns({
+        "plain": F.array_join(F.filter("forms", lambda w: ~w.rlike(r"^\p{IsHan}")), "|"),
+        "han": F.array_join(F.filter("forms", lambda w: w.rlike(r"^\p{IsHan}")), "|"),
+    })
+    plain, han = F.col("plain"), F.col("han")
     # Pairs of Han characters may overlap: a character goes if a pair begins or ends with it.
     pattern = F.concat_ws(
         "|", F.when(plain != "", F.concat(F.lit(f"(?<!{_LETTER})(?:"), plain, F.lit(f")(?!{_LETTER})"))),
