@@ -49,6 +49,22 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets.astype(np.int64) - offsets[0]
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words of the texts in ``data``, and where each text's words begin among them.
+
+    Words are runs of anything but ASCII white space; they end where their text ends.
+    """
+    solid = (data != 32) & ((data < 9) | (data > 13))
+    inner = offsets[1:-1][offsets[1:-1] < len(data)]
+    begins, stops = solid.copy(), solid.copy()
+    begins[1:] &= ~solid[:-1]
+    stops[:-1] &= ~solid[1:]
+    begins[inner] = solid[inner]
+    stops[inner[inner > 0] - 1] = solid[inner[inner > 0] - 1]
+    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of ``batches`` with about ``max_bytes`` of ``text`` each."""
     for batch in batches:

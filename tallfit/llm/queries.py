@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallfit.llm import bpe, decontamination, language, licences, near_text, near_vectors, privacy, quality, repeats, secret_scan
+from tallfit.llm import bpe, decontamination, filter_audit, language, licences, near_text, near_vectors, privacy, quality, repeats, secret_scan, url_filter
 from tallfit.llm.spans import span_list
 from tallfit.sources.tables import read_table
 
@@ -86,3 +86,33 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return licences.licence_notices(read_table(spark, data_dir, "documents", "doc_id", "text"))
+
+
+# Verdicts on hosts and all below them, by the beginning of the path.
+URL_RULES = """
+    select * from values
+        ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+    as rules(host, path, verdict)
+"""
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep every page, by its url alone."""
+    pages = read_table(spark, data_dir, "pages", "page_id", "url")
+    return url_filter.judge_urls(pages, spark.sql(URL_RULES)).select("page_id", "host", "path", "rule", "verdict", "word")
+
+
+TEXT_FILTERS = {
+    "A": "size(words) < 100",
+    "B": "100 * size(array_distinct(words)) < 80 * size(words)",
+    "C": "100 * regexp_count(text, '[A-Z]') > 10 * length(text)",
+    "D": "text rlike '[#$%&*|]'",
+    "E": "",
+}
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What filters on length, repeated words, capitals, symbols and copies remove per language, in every order."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text", "lang")
+    labels = read_table(spark, data_dir, "labels", "doc_id", "quality", "toxic")
+    return filter_audit.audit_filters(docs, labels, "lang", TEXT_FILTERS, copies="E")
