@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -13,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 # Text handed to a kernel at once. A longer single text comes alone.
 BLOCK_BYTES = 2 << 20
 
+LONG_WORD = 128
+_LOW_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -123,6 +126,22 @@ def range_hash(sums: np.ndarray, inverse: np.ndarray, starts: np.ndarray, ends:
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words ``[starts, ends)``, eight bytes at a time; long ones get a cryptographic digest."""
+    eights = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(8, np.uint8)), 8)
+    left = ends - starts
+    out = mix(left.astype(np.uint64))
+    for i in np.flatnonzero(left > LONG_WORD):
+        out[i] = int.from_bytes(hashlib.blake2b(data[starts[i] : ends[i]], digest_size=8).digest(), "little")
+    at = np.flatnonzero((left > 0) & (left <= LONG_WORD))
+    place, left = starts[at], left[at]
+    while len(at):
+        chunk = np.ascontiguousarray(eights[place]).view("<u8")[:, 0] & _LOW_BYTES[np.minimum(left, 8)]
+        out[at] = mix(out[at] * np.uint64(_MULTIPLIER) ^ mix(chunk))
+        at, place, left = at[left > 8], place[left > 8] + 8, left[left > 8] - 8
+    return out
+
+
 def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of True."""
     edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).view(np.int8)))

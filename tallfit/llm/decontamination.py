@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 from tallfit.llm.batches import add_columns
 
+SHORT = 40
+
 PASSAGE = T.StructType([
     T.StructField("item_id", T.LongType()), T.StructField("start", T.LongType()),
     T.StructField("end", T.LongType()), T.StructField("errors", T.IntegerType()),
@@ -30,8 +32,11 @@ def pieces(item: str, errors: int) -> Iterator[tuple[int, str]]:
     return ((a, item[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True))
 
 
-def best_match(item: str, text: str) -> tuple[int, int]:
-    """Fewest edits between ``item`` and any substring of ``text``, and the first end of such a one."""
+def best_match(item: str, text: str, enough: int = -1) -> tuple[int, int]:
+    """Fewest edits between ``item`` and any substring of ``text``, and the first end of such a one.
+
+    The search ends at the first substring with ``enough`` edits or fewer.
+    """
     masks: dict[str, int] = {}
     for i, c in enumerate(item):
         masks[c] = masks.get(c, 0) | 1 << i
@@ -47,25 +52,45 @@ def best_match(item: str, text: str) -> tuple[int, int]:
         up, down = left | (full & ~(diagonal | right)), right & diagonal
         if distance < best:
             best, end = distance, j
+            if best <= enough:
+                break
     return best, end
 
 
+def _one_word(a: str, b: str) -> bool:
+    """Whether two neighbouring characters belong to one word; scripts from U+2E80 on have no spaces between words."""
+    return a.isalnum() and b.isalnum() and max(a, b) < "\u2e80"
+
+
 def passages(text: str, automaton: ahocorasick.Automaton, items: dict[int, tuple[str, int]]) -> list[dict]:
     """All places of ``text`` that match an item within its error budget, in order."""
     found: dict[tuple[int, int], dict] = {}
     checked: dict[int, int] = {}  # item: up to where its last verified place reached
+    missed: dict[int, int] = {}  # item: last start known to match nowhere near
     for last, owners in automaton.iter(text):
         for item_id, offset, length in owners:
             item, errors = items[item_id]
             start = last + 1 - length - offset
-            if start + errors < checked.get(item_id, -1):
+            if start + errors < checked.get(item_id, -1) or start <= missed.get(item_id, -len(item) - 1):
                 continue
-            if text.startswith(item, max(start, 0)) and start >= 0:
+            low = max(start - errors, 0)
+            if start >= 0 and text.startswith(item, start):
                 distance, begin, end = 0, start, start + len(item)
+                if len(item) < SHORT and (_one_word(text[start - 1 : start], item[0]) or _one_word(item[-1], text[end : end + 1])):
+                    continue
+            elif len(item) < SHORT:
+                continue
             else:
-                low = max(start - errors, 0)
+                if item_id in missed and start - missed[item_id] <= len(item):
+                    # Hits in a row, as in a long blank: look further ahead, to settle many starts at once.
+                    distance, end = best_match(item, text[low : start + 2 * len(item) + errors], errors)
+                    free = start + len(item) if distance > errors else low + end - len(item) - errors - 1
+                    if free >= start:
+                        missed[item_id] = free
+                        continue
                 distance, end = best_match(item, text[low : start + len(item) + errors])
                 if distance > errors:
+                    missed[item_id] = start
                     continue
                 end += low
                 _, back = best_match(item[::-1], text[max(end - len(item) - errors, 0) : end][::-1])
@@ -76,18 +101,18 @@ def passages(text: str, automaton: ahocorasick.Automaton, items: dict[int, tuple
 
 
 def find_passages(
-    docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_chars: int = 40, block_chars: int = 4_000_000,
+    docs: DataFrame, items: DataFrame, error_rate: float = 0.05, block_chars: int = 4_000_000,
 ) -> DataFrame:
     """``docs`` with ``passages``: item_id, start, end and number of edits of every benchmark passage.
 
     ``items`` has ``item_id`` and ``text``. Letter case and the kind of white space don't count;
-    offsets are characters of the lower-cased text, end exclusive. Items that are null or shorter
-    than ``min_chars`` are phrases that clean text holds as well, and match nothing. A null text has
-    no passages. Items are handled in blocks of about ``block_chars`` characters, one pass over
+    offsets are characters of the lower-cased text, end exclusive. Items under ``SHORT`` characters
+    match as whole words without edits, since clean text holds much that is like them. Null and blank
+    items match nothing, and a null text has no passages. Items are handled in blocks of about ``block_chars`` characters, one pass over
     ``docs`` for each, so a benchmark of any size fits.
     """
     plain = F.lower(F.translate("text", "\t\n\r\f\u000b", "     "))
-    wanted = items.select("item_id", plain.alias("text")).where(F.col("item_id").isNotNull() & (F.length("text") >= min_chars))
+    wanted = items.select("item_id", plain.alias("text")).where(F.col("item_id").isNotNull() & (F.trim("text") != ""))
     total = wanted.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = 1 + total // block_chars
     empty = F.array().cast(T.ArrayType(PASSAGE))
@@ -107,7 +132,7 @@ def _kernel(shared, error_rate: float):
         if not built:
             automaton, items, owners = ahocorasick.Automaton(), {}, {}
             for n, (item_id, text) in enumerate(shared.value):
-                errors = int(error_rate * len(text))
+                errors = int(error_rate * len(text)) if len(text) >= SHORT else 0
                 items[n] = text, errors
                 for offset, piece in pieces(text, errors):
                     owners.setdefault(piece, []).append((n, offset, len(piece)))

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallfit.llm.batches import add_columns, mix, prefix_sums, range_hash, utf8
+from tallfit.llm.batches import add_columns, mix, utf8, word_bounds, word_hashes
+from tallfit.llm.bloom import Bloom
 from tallfit.llm.components import Groups, connected_components
 from tallfit.session import new_output_dir
 
@@ -41,16 +42,8 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     """
     data, offsets = utf8(column)
     data = _LOWER[data]
-    solid = (data != 32) & ((data < 9) | (data > 13))
-    inner = offsets[1:-1][offsets[1:-1] < len(data)]
-    begins, stops = solid.copy(), solid.copy()
-    begins[1:] &= ~solid[:-1]
-    stops[:-1] &= ~solid[1:]
-    begins[inner] = solid[inner]  # words end where texts end
-    stops[inner[inner > 0] - 1] = solid[inner[inner > 0] - 1]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    words = range_hash(*prefix_sums(data), starts, ends)
-    bounds = np.searchsorted(starts, offsets)
+    starts, ends, bounds = word_bounds(data, offsets)
+    words = word_hashes(data, starts, ends)
     full = mix(words[: max(len(words) - width + 1, 0)]).copy()
     for k in range(1, width):
         full = mix(full * np.uint64(3) + words[k : k + len(full)])
@@ -138,7 +131,9 @@ def near_copies(docs: DataFrame, rule: Similarity = Similarity(), block: int = 5
     n_blocks = F.ceil(F.col("size") / block).cast("int")
     mine = F.pmod(F.xxhash64("node"), n_blocks).cast("int")
     placed = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", n_blocks.alias("n"), mine.alias("mine"))
-    members = add_columns(docs.join(placed, "doc_id"), "text", _set_kernel(rule.width), [T.StructField("shingles", T.BinaryType())])
+    # Most texts are in no group: a filter of bounded size keeps them from being shuffled.
+    near = Bloom.of(groups.select(F.col("node").alias("key")), 5, 0, f"{work}/grouped").keep(docs, "doc_id")
+    members = add_columns(near.join(placed.hint("merge"), "doc_id"), "text", _set_kernel(rule.width), [T.StructField("shingles", T.BinaryType())])
     pairs = members.drop("text").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
     pairs = pairs.withColumns({"low": F.least("mine", "other"), "high": F.greatest("mine", "other")}).drop("n", "other")
     links = pairs.groupBy("component", "low", "high").applyInArrow(_link_kernel(rule.percent), "a long, b long")

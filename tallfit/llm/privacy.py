@@ -32,6 +32,7 @@ TERM = "term"
 # Words are runs of letters. Han characters are written without spaces: each pair of neighbours counts as a word.
 _LETTER = r"[\p{L}&&[^\p{IsHan}]]"
 _SKETCHES = 8
+_BYTE_ORDER = bytearray(b"\x00\x00\xfe\xff")
 
 
 def revealing_terms(spans: DataFrame, docs: DataFrame, share: float) -> DataFrame:
@@ -153,15 +154,25 @@ def sanitise(docs: DataFrame, share: float = 0.8) -> DataFrame:
     Texts without spans, null ones included, stay as they are. Other columns, and repeated rows, are kept.
     """
     spans = personal_spans(docs.select("doc_id", "text"), share).where("kind is not null")
-    entry = F.struct("start", "end", F.when(F.col("fully"), "").otherwise(F.concat(F.lit("["), F.upper("kind"), F.lit("]"))).alias("label"))
-    per_text = spans.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.array_sort(F.collect_set(entry)).alias("_spans"))
+    label = F.when(F.col("fully"), "").otherwise(F.concat(F.lit("["), F.upper("kind"), F.lit("]")))
+    spans = spans.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "start", "end", label.alias("label")).distinct()
+    # Of overlapping spans the first gives the label; what lies between spans is kept.
+    before = Window.partitionBy("_id", "_hash").orderBy("start", "end", "label").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = spans.withColumn("from", F.coalesce(F.max("end").over(before), F.lit(0)))
+    piece = F.when(F.col("start") >= F.col("from"), F.struct("start", "from", "label"))
+    per_text = cuts.groupBy("_id", "_hash").agg(F.array_sort(F.collect_list(piece)).alias("_pieces"), F.max("end").alias("_end"))
     joined = docs.join(per_text, docs["doc_id"].eqNullSafe(per_text["_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == per_text["_hash"]), "left")
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("out"))
-    text, found = docs["text"], per_text["_spans"]
+    text = docs["text"]
 
-    def step(a: Column, s: Column) -> Column:
-        new = F.concat(a["out"], F.array(F.substring(text, (a["at"] + 1).cast("int"), (s["start"] - a["at"]).cast("int")), s["label"]))
-        return F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.when(s["start"] >= a["at"], new).otherwise(a["out"]).alias("out"))
+    def part(wide: Column, start: Column, end: Column | None = None) -> Column:
+        # Four bytes a character, so that no piece has to be sought from the start of the text.
+        size = F.octet_length(wide) if end is None else (end - start) * 4
+        cut = F.substr(wide, (start * 4 + 1).cast("int"), size.cast("int"))
+        return F.decode(F.concat(F.lit(_BYTE_ORDER), cut), "UTF-32")
 
-    clean = F.aggregate(found, start, step, lambda a: F.concat(F.array_join(a["out"], ""), F.substring(text, (a["at"] + 1).cast("int"), F.length(text))))
-    return joined.select(*[F.when(found.isNull(), text).otherwise(clean).alias("text") if c == "text" else docs[c] for c in docs.columns])
+    def cleaned(wide: Column) -> Column:
+        kept = F.transform("_pieces", lambda p: F.concat(part(wide, p["from"], p["start"]), p["label"]))
+        return F.concat(F.array_join(kept, ""), part(wide, F.col("_end")))
+
+    clean = F.get(F.transform(F.array(F.encode(text, "UTF-32")), cleaned), F.lit(0))
+    return joined.select(*[F.when(F.col("_end").isNull(), text).otherwise(clean).alias("text") if c == "text" else docs[c] for c in docs.columns])

@@ -9,11 +9,11 @@ exactly the listed ones among them, and urls need no join with the list.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallfit.llm.bloom import Bloom
 from tallfit.session import new_output_dir
 
 # Keys in one cascade: a filter of 23 bits a key takes 6 MB at most.
@@ -27,41 +27,6 @@ UNWANTED_HOST_WORDS = (
 ).split()
 
 
-@dataclass(frozen=True)
-class Bloom:
-    """A Bloom filter: ``words`` is a table of one row that holds all bits, 64 to a number."""
-
-    words: DataFrame
-    n_bits: int
-    hashes: int
-    seed: int
-
-    @classmethod
-    def of(cls, keys: DataFrame, hashes: int, seed: int, path: str) -> Bloom:
-        """The filter of column ``key``, written to ``path``; half of its bits are set."""
-        spark = keys.sparkSession
-        n_words = 1 + int(keys.count() * hashes * 1.4427) // 64
-        empty = cls(keys, n_words * 64, hashes, seed)
-        bits = keys.select(F.explode(F.array(*[empty._bit(F.col("key"), i) for i in range(hashes)])).alias("bit"))
-        one = F.expr("shiftleft(1L, cast(bit & 63 as int))")
-        filled = bits.select(F.shiftright("bit", 6).alias("at"), one.alias("word")).union(spark.range(n_words).select("id", F.lit(0).cast("long")))
-        words = filled.groupBy("at").agg(F.bit_or("word").alias("word"))
-        words.agg(F.array_sort(F.collect_list(F.struct("at", "word")))["word"].alias("words")).write.parquet(path)
-        return cls(spark.read.schema("words array<long>").parquet(path), n_words * 64, hashes, seed)
-
-    def _bit(self, key: Column, i: int) -> Column:
-        first = F.shiftrightunsigned(F.xxhash64(key, F.lit(self.seed)), 2)
-        return (first + i * F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), key), 34)) % self.n_bits
-
-    def passes(self, key: Column, words: Column) -> Column:
-        """Whether ``key`` may be in the filter, whose row ``words`` is at hand."""
-        out = F.lit(True)
-        for i in range(self.hashes):
-            bit = self._bit(key, i)
-            out = out & (F.getbit(F.get(words, F.shiftright(bit, 6).cast("int")), bit % 64) == 1)
-        return out
-
-
 def cascade(listed: DataFrame, corpus: DataFrame, hashes: int, work: str) -> list[Bloom]:
     """Filters that tell the distinct keys ``listed`` from all others in ``corpus`` (both: ``key``)."""
     spark = listed.sparkSession
@@ -70,16 +35,13 @@ def cascade(listed: DataFrame, corpus: DataFrame, hashes: int, work: str) -> lis
         keys.write.parquet(f"{work}/keys-{n}")
         return spark.read.schema("key string").parquet(f"{work}/keys-{n}")
 
-    def passing(keys: DataFrame, level: Bloom) -> DataFrame:
-        return keys.withColumn("words", level.words.scalar()).where(level.passes(F.col("key"), F.col("words"))).select("key")
-
     levels = [Bloom.of(listed, hashes, 0, f"{work}/filter-0")]
-    wrong = passing(corpus, levels[0]).distinct().join(listed, "key", "left_anti")
+    wrong = levels[0].keep(corpus, "key").distinct().join(listed, "key", "left_anti")
     encoded, wrong = listed, written(wrong, 0)
     while not wrong.isEmpty():
         n = len(levels)
         levels.append(Bloom.of(wrong, LATER_HASHES, n, f"{work}/filter-{n}"))
-        encoded, wrong = wrong, written(passing(encoded, levels[-1]), n)
+        encoded, wrong = wrong, written(levels[-1].keep(encoded, "key"), n)
     return levels
 
 
