@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tallfit.functions.hashing import seeded_uniform
 from tallfit.functions.timeutil import utc_instant
 from tallfit.functions.vectors import center_distances, euclidean, nearest_index, squared_distance
+from tallfit.operators.center_tables import fit_center_table, nearest_centers
 from tallfit.operators.joins import bounded_broadcast
 from tallfit.operators.kmeans import (
     KEEP,
@@ -191,15 +192,41 @@ def _fit_given_sets(spark: SparkSession, data_dir: str, log: IterationLog | None
     return sets, runs
 
 
-def kmeans_per_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _center_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Given centers as ``run, group, cluster, center`` with ``usable``: all of the set's centers are there and fit."""
+    given = read_table(spark, data_dir, "center_sets", "set_id", "dataset_id", "cluster", "center").dropDuplicates(["set_id", "cluster"])
+    dims = read_table(spark, data_dir, "datasets", "dataset_id", "dim")
+    own = Window.partitionBy("set_id")
+    fits = F.coalesce(F.size("center") == F.col("dim"), F.lit(False))
+    usable = F.min(fits).over(own) & (F.count("*").over(own) == F.max("cluster").over(own) + 1)
+    return given.join(F.broadcast(dims), "dataset_id").select(
+        F.col("set_id").alias("run"), F.col("dataset_id").alias("group"), "cluster", "center", usable.alias("usable"))
+
+
+def _many_centers(spark: SparkSession, data_dir: str, max_rows: int) -> bool:
+    return read_table(spark, data_dir, "center_sets", "set_id").count() > max_rows
+
+
+def _table_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valid_points(spark, data_dir).select(F.col("dataset_id").alias("group"), F.col("point_id").alias("id"), "features")
+
+
+def kmeans_per_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_center_rows: int = MAX_CENTER_ROWS) -> DataFrame:
     """K-means from every usable center set over the valid points of its data set.
 
     All sets iterate in the same Spark jobs. Empty clusters retire; a set stops after
     the first iteration in which no live center moved more than 1e-6, or after 100.
     Writes the final centers (``out_dir/centers``) and the skipped sets
-    (``out_dir/skipped``); returns one row per set and cluster.
+    (``out_dir/skipped``); returns one row per set and cluster. With more than
+    ``max_center_rows`` centers these stay a table and never pass through the driver.
     """
     out_dir = out_dir or new_output_dir(spark, "kmeans_per_dataset")
+    if _many_centers(spark, data_dir, max_center_rows):
+        given = write_table(_center_table(spark, data_dir), f"{out_dir}/given")
+        given.where("not usable").select(F.col("run").alias("set_id")).distinct().write.mode("overwrite").parquet(f"{out_dir}/skipped")
+        fitted = fit_center_table(_table_points(spark, data_dir), given.where("usable"), TOL, MAX_ITER, RETIRE)
+        named = fitted.select(F.col("run").alias("set_id"), "cluster", F.col("group").alias("dataset_id"), "n", "center", "iterations", "converged")
+        return write_table(named, f"{out_dir}/centers")
     sets, runs = _fit_given_sets(spark, data_dir)
     spark.createDataFrame([(int(s),) for s in sets.skipped()], "set_id bigint").write.mode("overwrite").parquet(
         f"{out_dir}/skipped"
@@ -366,8 +393,14 @@ def kmeans_iteration_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, _TRACE_SCHEMA)
 
 
-def nearest_center_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearest center of each set (wrong-length centers ignored) for every valid point."""
+def nearest_center_assignment(spark: SparkSession, data_dir: str, max_center_rows: int = MAX_CENTER_ROWS) -> DataFrame:
+    """Nearest center of each set (wrong-length centers ignored) for every valid point.
+
+    With more than ``max_center_rows`` centers these stay a table, which the points meet in blocks.
+    """
+    if _many_centers(spark, data_dir, max_center_rows):
+        near = nearest_centers(_table_points(spark, data_dir), _center_table(spark, data_dir))
+        return near.select(F.col("run").alias("set_id"), F.col("id").alias("point_id"), "cluster", "distance")
     sets = CenterSets(spark, data_dir)
     labeled = label_points(valid_points(spark, data_dir), sets.frame(spark))
     return labeled.select("set_id", "point_id", "cluster", "distance")

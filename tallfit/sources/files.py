@@ -5,9 +5,9 @@
 CR, so files written with CR line ends give one row per record. Line ids are unique
 but not positions (text scans carry no row number); the parsers need only identity.
 
-``read_binary_file_points`` decodes whole headerless float64 files (one Spark task
-per file, through the ``binaryFile`` source) and rejects a file whose length is not
-a whole number of points.
+``read_binary_file_points`` decodes headerless float64 files of any size, each read by
+many tasks in byte ranges, and rejects a file whose length is not a whole number of
+points. It can start at any point and stop after any number of them.
 
 ``generate_points`` draws ``n`` points of ``d`` uniform [0, 1) values from the seeded
 hash, so the same seed gives the same points on any cluster layout; ``first_k``
@@ -20,11 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallfit.functions.hashing import seeded_uniform
-from tallfit.sources.binary import _POINT_SCHEMA, _decode_kernel
-
-
-class TornFile(ValueError):
-    """Raised when a binary point file does not hold a whole number of points."""
+from tallfit.sources.binary import RANGE_BYTES, TornFile, read_point_spans
 
 
 def read_text_lines(spark: SparkSession, path: str, dataset_id: int = 0) -> DataFrame:
@@ -37,26 +33,25 @@ def read_text_lines(spark: SparkSession, path: str, dataset_id: int = 0) -> Data
 
 
 def read_binary_file_points(
-    spark: SparkSession, path: str, dim: int, big_endian: bool = True, dataset_id: int = 0, on_torn: str = "fail"
+    spark: SparkSession, path: str, dim: int, big_endian: bool = True, dataset_id: int = 0, on_torn: str = "fail",
+    first: int = 0, count: int | None = None, range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """``file, point_index, dataset_id, features`` of headerless float64 files at ``path``.
 
     A file whose length is not a multiple of ``8 * dim`` raises ``TornFile``
-    (``on_torn='fail'``) or is left out (``'drop'``).
+    (``on_torn='fail'``) or is left out (``'drop'``). With ``first`` and ``count`` only the points
+    ``first, first + 1, ...`` of each file are read, ``count`` at most. Files are listed by Spark and
+    read by many tasks, ``range_bytes`` each.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length", "content")
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length")
     torn = F.col("length") % (8 * dim) != 0
-    if on_torn == "fail":
-        if files.where(torn).limit(1).count():
-            raise TornFile(f"a file under {path} is not a whole number of {dim}-value points")
-    blocks = files.where(~torn).select(
-        "file", F.lit(dataset_id).cast("bigint").alias("dataset_id"), F.lit(dim).alias("dim"),
-        F.lit(big_endian).alias("big_endian"), F.lit(0).cast("bigint").alias("byte_offset"),
-        F.col("content").alias("payload"), F.lit(None).cast("binary").alias("head"),
-    )
-    return blocks.mapInArrow(_decode_kernel(to_arrow_schema(_POINT_SCHEMA)), _POINT_SCHEMA)
+    if on_torn == "fail" and not files.where(torn).isEmpty():
+        raise TornFile(f"a file under {path} is not a whole number of {dim}-value points")
+    total = (F.col("length") / (8 * dim)).cast("bigint")
+    spans = files.where(~torn).select(
+        "file", F.lit(dataset_id).alias("dataset_id"), F.lit(dim).alias("dim"), F.lit(big_endian).alias("big_endian"),
+        F.lit(first).cast("bigint").alias("low"), (total if count is None else F.least(total, F.lit(first + count))).cast("bigint").alias("high"))
+    return read_point_spans(spans, range_bytes)
 
 
 def as_vector(*columns: str | Column) -> Column:

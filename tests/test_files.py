@@ -3,8 +3,10 @@
 import struct
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallfit.operators.simple import simple_regression
+from tallfit.sources import binary
 from tallfit.sources.files import (
     TornFile,
     first_k,
@@ -41,6 +43,41 @@ def test_binary_file_both_orders_and_torn(spark, work_dir):
         read_binary_file_points(spark, torn, 2)
 
 
+def test_any_rows_of_a_large_file_are_read_by_many_tasks(spark, work_dir):
+    import numpy as np
+
+    values = np.random.default_rng(3).random((20_011, 7))
+    values.astype(">f8").tofile(f"{work_dir}/points.bin")
+    path = f"{work_dir}/points.bin"
+    for first, count in ((0, None), (0, 5), (9_000, 4_321), (20_000, 100), (30_000, 5), (7, 0)):
+        found = read_binary_file_points(spark, path, 7, first=first, count=count, range_bytes=100_000)
+        rows = found.orderBy("point_index").collect()
+        want = values[first : None if count is None else first + count]
+        assert [r["point_index"] for r in rows] == list(range(first, first + len(want)))
+        assert np.array_equal(np.array([r["features"] for r in rows]).reshape(-1, 7), want)
+    whole = read_binary_file_points(spark, path, 7, range_bytes=100_000)
+    tasks = whole.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 6 and max(r["count"] for r in tasks) < 8_000
+
+
+def test_storage_that_only_spark_opens(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(binary, "_opens", lambda path: False)
+    with open(f"{work_dir}/points.bin", "wb") as f:
+        f.write(struct.pack(">6d", *range(6)))
+    rows = read_binary_file_points(spark, f"{work_dir}/points.bin", 2, first=1).orderBy("point_index").collect()
+    assert [(r["point_index"], r["features"]) for r in rows] == [(1, [2.0, 3.0]), (2, [4.0, 5.0])]
+
+
+def test_no_single_task_holds_a_sparse_file_of_two_gigabytes(spark, work_dir):
+    # The file has a hole: only its last point takes up room on the disk.
+    size = (2 << 30) + 64
+    with open(f"{work_dir}/sparse.bin", "wb") as f:
+        f.seek(size - 16)
+        f.write(struct.pack("<dd", 1.5, 2.5))
+    last = read_binary_file_points(spark, f"{work_dir}/sparse.bin", 2, big_endian=False, first=size // 16 - 2).orderBy("point_index").collect()
+    assert [r["features"] for r in last] == [[0.0, 0.0], [1.5, 2.5]]
+
+
 def test_generator_ignores_partitioning_and_first_k(spark):
     a = generate_points(spark, 50, 3, seed=42, partitions=1).collect()
     b = generate_points(spark, 50, 3, seed=42, partitions=6).collect()
