@@ -21,7 +21,7 @@ from tallfit.operators.progress import IterationLog
 from tallfit.plans.features import embedding_rows
 from tallfit.session import new_output_dir
 from tallfit.sources.models import load_models, save_models, score
-from tallfit.sources.outputs import write_with_quarantine
+from tallfit.sources.outputs import read_existing, write_table, write_with_quarantine
 from tallfit.sources.tables import dataset_dims, read_table
 from tallfit.sources.text_lines import distinct_lines, parse_labeled_lines
 
@@ -179,13 +179,19 @@ def gradient_descent_restart_after_stop(
 
     Run it again with the same ``work_dir`` after a stop and it resumes from the last
     completed iteration of every data set (the step of iteration t stays 1e-8/sqrt(t)).
-    The final model is saved once, when every data set has stopped.
+    The final model is saved once, when every data set has stopped; started after that, the
+    job returns the stored report.
     """
     work_dir = work_dir or new_output_dir(spark, "gradient_descent_restartable")
+    report = f"{work_dir}/report"
+    if read_existing(spark, f"{report}-complete") is not None:
+        return spark.read.parquet(report)
     records = ingest_labeled_lines(spark, data_dir, f"{work_dir}/records")
     log = IterationLog(spark, f"{work_dir}/progress")
     models = descend_per_dataset(spark, records, _widths(spark, data_dir), log=log)
-    return _save_score_report(spark, records, models, work_dir)
+    out = write_table(_save_score_report(spark, records, models, work_dir), report)
+    spark.range(1).write.mode("overwrite").parquet(f"{report}-complete")
+    return out
 
 
 def gd_iteration_trace(spark: SparkSession, data_dir: str) -> DataFrame:

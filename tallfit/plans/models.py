@@ -112,16 +112,24 @@ def promote_better_models(spark: SparkSession, data_dir: str, store_dir: str | N
     """Refit every data set's model and save it where it beats the current one on held-out lines.
 
     Lines with ``line_id mod folds = 0`` are held out. ``store_dir/models`` holds the saved models and
-    the promoted ones, each the successor of the model it replaces, so a rerun adds nothing. A model
-    that can't be fitted, or doesn't fit the features, has no error.
+    the promoted ones, and the latest of each data set in it is the current one. A promoted model is
+    named by the lines it was fitted to: the same lines never replace it, new ones can. A model that
+    can't be fitted, or doesn't fit the features, has no error.
     """
     store = f"{store_dir or new_output_dir(spark, 'model_store')}/models"
-    models = read_table(spark, data_dir, "linear_models")
+    saved = read_table(spark, data_dir, "linear_models")
+    stored = read_existing(spark, store, saved.schema)
+    new_ones = saved if stored is None else saved.join(stored.select("model_id"), "model_id", "left_anti").select(saved.columns)
+    new_ones.write.mode("append").parquet(store)
+    models = spark.read.schema(saved.schema).parquet(store)
     latest = current_versions(models.select("dataset_id", "model_id", "saved_at")).select("model_id")
     current = bounded_broadcast(models.join(latest, "model_id").select("dataset_id", F.col("model_id").alias("current_model_id"), "saved_at", "intercept", "weights"))
     records, by = model_records(spark, data_dir), ["source", "dataset_id"]
     held_out = F.col("line_id") % folds == 0
-    new = bounded_broadcast(ols_models(records.where(~held_out), by).select(*by, "coefficients", "status"))
+    training = records.where(~held_out)
+    lines = training.groupBy(*by).agg(F.bit_xor(F.xxhash64("line_id", "features", "label")).alias("lines"), F.count("*").alias("n"))
+    named = lines.select(*by, F.abs(F.xxhash64(*by, "lines", "n")).alias("new_model_id"))
+    new = bounded_broadcast(ols_models(training, by).join(named, by).select(*by, "coefficients", "status", "new_model_id"))
     scored = predict(records.where(held_out), new, by).join(current, "dataset_id", "left")
     old = F.col("intercept") + dot(F.col("weights"), F.col("features"))
     tested = scored.groupBy(*by).agg(
@@ -129,19 +137,16 @@ def promote_better_models(spark: SparkSession, data_dir: str, store_dir: str | N
         F.avg((old - F.col("label")) ** 2).alias("mse_current"), F.avg((F.col("fitted") - F.col("label")) ** 2).alias("mse_new"),
     )
     better = F.col("mse_new").isNotNull() & (F.col("mse_current").isNull() | (F.col("mse_current") > F.col("mse_new")))
-    result = write_table(tested.withColumn("promoted", better), new_output_dir(spark, "model_tests"))
+    other = ~F.col("current_model_id").eqNullSafe(F.col("new_model_id"))
+    tested = tested.join(new.select(*by, "new_model_id"), by, "left").withColumn("promoted", better & other).drop("new_model_id")
+    result = write_table(tested, new_output_dir(spark, "model_tests"))
 
-    seen = read_existing(spark, store, models.schema)
-    if seen is None:
-        models.write.parquet(store)
-        seen = spark.read.schema(models.schema).parquet(store)
-    successor = F.abs(F.xxhash64(*by, F.coalesce("current_model_id", F.lit(-1))))
     saved_at = F.greatest(F.current_timestamp(), F.col("saved_at") + F.expr("interval 1 second"))
     promoted = result.where("promoted").join(new, by).join(current.select("dataset_id", "saved_at"), "dataset_id", "left").select(
-        successor.alias("model_id"), "dataset_id", saved_at.alias("saved_at"), F.get("coefficients", F.lit(0)).alias("intercept"),
+        F.col("new_model_id").alias("model_id"), "dataset_id", saved_at.alias("saved_at"), F.get("coefficients", F.lit(0)).alias("intercept"),
         F.slice("coefficients", 2, F.size("coefficients") - 1).alias("weights"), F.lit(0).alias("iterations"), F.lit(0.0).alias("step_size"),
     )
-    promoted.join(seen.select("model_id"), "model_id", "left_anti").select(models.columns).write.mode("append").parquet(store)
+    promoted.select(models.columns).write.mode("append").parquet(store)
     return result
 
 

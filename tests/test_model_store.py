@@ -6,6 +6,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallfit.plans import binary_files, models
 from tallfit.sources.binary import _writable, current_version
@@ -14,7 +15,8 @@ from tallfit.sources.binary import _writable, current_version
 def test_only_better_models_are_promoted_and_once(spark, sf0001, work_dir):
     rows = models.promote_better_models(spark, sf0001, work_dir).collect()
     stored = spark.read.parquet(f"{work_dir}/models").collect()
-    assert rows and models.promote_better_models(spark, sf0001, work_dir).collect()
+    again = models.promote_better_models(spark, sf0001, work_dir).collect()
+    assert rows and len(again) == len(rows) and not any(r["promoted"] for r in again)
     assert spark.read.parquet(f"{work_dir}/models").count() == len(stored)
     saved = {r["model_id"] for r in spark.read.parquet(f"{sf0001}/linear_models.parquet").collect()}
     promoted = [r for r in rows if r["promoted"]]
@@ -25,6 +27,22 @@ def test_only_better_models_are_promoted_and_once(spark, sf0001, work_dir):
         assert r["promoted"] == (latest is not None and latest["model_id"] not in saved)
 
 
+def test_new_lines_bring_better_models(spark, sf0001, work_dir, tmp_path):
+    # The same tables, but with other labels, as if new lines had come in.
+    for name in ("labeled_lines", "feature_lines", "linear_models", "datasets"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        if name == "labeled_lines":
+            table = table.withColumn("line", F.expr("concat('1', line)"))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    first = {r["dataset_id"]: r for r in models.promote_better_models(spark, sf0001, work_dir).collect()}
+    n_first = spark.read.parquet(f"{work_dir}/models").count()
+    second = models.promote_better_models(spark, str(tmp_path), work_dir).collect()
+    labeled = [r for r in second if r["source"] == "labeled"]
+    assert any(r["promoted"] for r in labeled) and not any(r["promoted"] for r in second if r["source"] == "features")
+    assert all(r["current_model_id"] != first[r["dataset_id"]]["current_model_id"] for r in labeled if first[r["dataset_id"]]["promoted"])
+    assert spark.read.parquet(f"{work_dir}/models").count() == n_first + sum(r["promoted"] for r in labeled)
+
+
 def test_requested_points_and_their_files(spark, sf0001, work_dir):
     rows = binary_files.generate_requested_points(spark, sf0001, work_dir).collect()
     requests = {r["request_id"]: r for r in spark.read.parquet(f"{sf0001}/point_requests.parquet").collect()}
