@@ -24,6 +24,7 @@ from tallfit.operators.ols import (
 )
 from tallfit.operators.simple import simple_regression
 from tallfit.session import new_output_dir
+from tallfit.sources.files import pair_by_row, read_numbered_lines
 from tallfit.sources.outputs import write_table, write_with_quarantine
 from tallfit.sources.tables import dataset_dims, read_table
 from tallfit.sources.text_lines import distinct_lines, parse_feature_lines
@@ -50,6 +51,22 @@ def ingest_feature_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_with_quarantine(records, out_dir, FEATURE_COLUMNS, FEATURE_QUARANTINE)
 
 
+def records_from_row_files(spark: SparkSession, features_path: str, labels_path: str, out_dir: str | None = None) -> DataFrame:
+    """``dataset_id, row_index, features, label`` from features and labels kept in separate text files.
+
+    Line i of a data set's features, values parted by blanks, belongs to line i of its labels; data sets
+    lie in folders ``dataset_id=...``. Those with unequal numbers of lines are left out whole and listed
+    in ``out_dir/rejected``.
+    """
+    out_dir = out_dir or new_output_dir(spark, "row_files")
+    sides = [read_numbered_lines(spark, path, "dataset_id") for path in (features_path, labels_path)]
+    pairs, rejected = pair_by_row(*sides, "dataset_id")
+    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    return pairs.select(
+        F.col("dataset_id").cast("bigint").alias("dataset_id"), "row_index",
+        F.split(F.trim("left"), r"\s+").cast("array<double>").alias("features"), F.trim("right").cast("double").alias("label"))
+
+
 def multiple_regression_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Coefficients, error and R squared of the label on all features, per data set.
 

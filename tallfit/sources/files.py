@@ -3,7 +3,7 @@
 ``read_text_lines`` turns text files into the line table the parsers of
 ``tallfit.sources.text_lines`` take. Spark's text source splits at LF, CRLF and bare
 CR, so files written with CR line ends give one row per record. Line ids are unique
-but not positions (text scans carry no row number); the parsers need only identity.
+but not positions; the parsers need only identity. ``read_numbered_lines`` gives positions.
 
 ``read_binary_file_points`` decodes headerless float64 files of any size, each read by
 many tasks in byte ranges, and rejects a file whose length is not a whole number of
@@ -20,7 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallfit.functions.hashing import seeded_uniform
+from tallfit.operators.joins import bounded_broadcast
+from tallfit.session import new_output_dir
 from tallfit.sources.binary import RANGE_BYTES, TornFile, read_point_spans
+from tallfit.sources.outputs import write_table
 
 
 def read_text_lines(spark: SparkSession, path: str, dataset_id: int = 0) -> DataFrame:
@@ -32,6 +35,37 @@ def read_text_lines(spark: SparkSession, path: str, dataset_id: int = 0) -> Data
     )
 
 
+def read_numbered_lines(spark: SparkSession, path: str, by: str | None = None) -> DataFrame:
+    """``row_index, line`` for every line of the text files at ``path``, counted from 0 over all of them.
+
+    Files follow each other in order of their names. ``by`` names a partition folder (``by=value``) whose
+    values are counted apart, and becomes a column. Large files are read by many tasks: each split's
+    lines are counted, and what lies before a split is added to its own positions.
+    """
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    keys = [by] if by else []
+    rows = spark.read.text(path).select(*keys, place.alias("split"), F.monotonically_increasing_id().alias("read"), F.col("value").alias("line"))
+    rows = write_table(rows, new_output_dir(spark, "numbered-lines"))
+    splits = rows.groupBy(*keys, "split").agg(F.count("*").alias("lines"), F.min("read").alias("first"))
+    before = Window.partitionBy(*keys).orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("offset", F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first")).drop("lines", "first")
+    return rows.join(offsets.drop(*keys), "split").select(*keys, (F.col("read") + F.col("offset")).alias("row_index"), "line")
+
+
+def pair_by_row(left: DataFrame, right: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
+    """Lines of two outputs of ``read_numbered_lines`` side by side, and the groups whose numbers of lines differ.
+
+    Returns ``(by, row_index, left, right)`` of the groups that pair up, and ``(by, n_left, n_right)`` of
+    the others, which give no pair at all.
+    """
+    counts = left.groupBy(by).agg(F.count("*").alias("n_left")).join(right.groupBy(by).agg(F.count("*").alias("n_right")), by, "full")
+    counts = write_table(counts.fillna(0), new_output_dir(left.sparkSession, "row-counts"))
+    same = F.col("n_left") == F.col("n_right")
+    kept = left.join(bounded_broadcast(counts.where(same).select(by)), by)
+    pairs = kept.withColumnRenamed("line", "left").join(right.withColumnRenamed("line", "right"), [by, "row_index"])
+    return pairs.select(by, "row_index", "left", "right"), counts.where(~same)
+
+
 def read_binary_file_points(
     spark: SparkSession, path: str, dim: int, big_endian: bool = True, dataset_id: int = 0, on_torn: str = "fail",
     first: int = 0, count: int | None = None, range_bytes: int = RANGE_BYTES,

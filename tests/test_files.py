@@ -1,5 +1,6 @@
 """Raw text and binary point files, the seeded generator and first-k seeding."""
 
+import os
 import struct
 
 import pytest
@@ -11,8 +12,10 @@ from tallfit.sources.files import (
     TornFile,
     first_k,
     generate_points,
+    pair_by_row,
     read_binary_file_points,
     read_csv_points,
+    read_numbered_lines,
     read_text_lines,
 )
 from tallfit.sources.text_lines import parse_pair_lines
@@ -100,3 +103,29 @@ def test_csv_points_fail_fast_or_drop(spark, work_dir):
     with pytest.raises(Exception):
         read_csv_points(spark, bad, 4).collect()
     assert len(read_csv_points(spark, bad, 4, on_invalid="drop").collect()) == 1
+
+
+def test_lines_of_many_files_and_splits_are_counted_through(spark, work_dir):
+    lines = [f"{i} {'x' * (i % 50)}" for i in range(5_000)]
+    for group, cuts in (("a", (0, 1_200, 1_200, 5_000)), ("b", (0, 10))):
+        os.makedirs(f"{work_dir}/t/g={group}")
+        for k, (low, high) in enumerate(zip(cuts, cuts[1:])):
+            with open(f"{work_dir}/t/g={group}/part-{k}.txt", "w") as f:
+                f.write("".join(line + "\n" for line in lines[low:high]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        rows = read_numbered_lines(spark, f"{work_dir}/t", "g").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for group, n in (("a", 5_000), ("b", 10)):
+        own = sorted((r["row_index"], r["line"]) for r in rows if r["g"] == group)
+        assert own == list(enumerate(lines[:n]))
+
+
+def test_groups_of_unequal_length_do_not_pair(spark):
+    left = spark.createDataFrame([(1, 0, "a"), (1, 1, "b"), (2, 0, "c"), (3, 0, "d")], "g int, row_index long, line string")
+    right = spark.createDataFrame([(1, 1, "B"), (1, 0, "A"), (2, 0, "C"), (2, 1, "D")], "g int, row_index long, line string")
+    pairs, rejected = pair_by_row(left, right, "g")
+    assert sorted(tuple(r) for r in pairs.collect()) == [(1, 0, "a", "A"), (1, 1, "b", "B")]
+    assert sorted(tuple(r) for r in rejected.collect()) == [(2, 1, 2), (3, 1, 0)]
