@@ -23,7 +23,7 @@ continues without losing or repeating an iteration.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -59,7 +59,11 @@ class GdModel:
     trace: list = field(default_factory=list)
 
 
-def _partial_kernel(weights: dict, arrow_schema: pa.Schema):
+# Values of a wider design made from the features at once.
+_EXPANDED = 4_000_000
+
+
+def _partial_kernel(weights: dict, arrow_schema: pa.Schema, expand: Callable[[np.ndarray], np.ndarray] | None = None):
     """Per task: sum over rows of (w.x - y) x and (w.x - y)^2 for every live model."""
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,8 +82,15 @@ def _partial_kernel(weights: dict, arrow_schema: pa.Schema):
                 y = labels[idx]
                 for model, w in models:
                     with np.errstate(all="ignore"):
-                        r = x @ w - y
-                        grad, sse = x.T @ r, float(r @ r)
+                        if expand is None:
+                            r = x @ w - y
+                            grad, sse = x.T @ r, float(r @ r)
+                        else:
+                            grad, sse, step = np.zeros_like(w), 0.0, max(_EXPANDED // len(w), 1)
+                            for a in range(0, len(x), step):
+                                wide = expand(x[a : a + step])
+                                r = wide @ w - y[a : a + step]
+                                grad, sse = grad + wide.T @ r, sse + float(r @ r)
                     slot = acc.setdefault(model, [0, 0.0, np.zeros_like(w)])
                     slot[0] += len(idx)
                     slot[1] += sse
@@ -98,14 +109,19 @@ def _partial_kernel(weights: dict, arrow_schema: pa.Schema):
     return kernel
 
 
-def gradient_pass(rows: DataFrame, live: dict[int, GdModel], tasks: int | None = None) -> dict[int, tuple[int, float, np.ndarray]]:
-    """One pass: ``model -> (n, sum of squared residuals, sum of residual * x)``."""
+def gradient_pass(
+    rows: DataFrame, live: dict[int, GdModel], tasks: int | None = None, expand: Callable[[np.ndarray], np.ndarray] | None = None,
+) -> dict[int, tuple[int, float, np.ndarray]]:
+    """One pass: ``model -> (n, sum of squared residuals, sum of residual * x)``.
+
+    With ``expand``, x are the columns that it makes of the features, a few rows at a time.
+    """
     from pyspark.sql.pandas.types import to_arrow_schema
 
     weights: dict = {}
     for i, m in live.items():
         weights.setdefault(m.group, []).append((i, m.weights))
-    partial = rows.mapInArrow(_partial_kernel(weights, to_arrow_schema(_PARTIAL_SCHEMA)), _PARTIAL_SCHEMA)
+    partial = rows.mapInArrow(_partial_kernel(weights, to_arrow_schema(_PARTIAL_SCHEMA), expand), _PARTIAL_SCHEMA)
     # Coordinate 0 carries the row count and 1 the squared error.
     stacked = partial.select("model", F.concat(F.array(F.col("n").cast("double"), F.col("sse")), F.col("grad")).alias("v"))
     width = 2 + max(len(m.weights) for m in live.values())

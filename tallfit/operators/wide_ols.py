@@ -9,7 +9,7 @@ without a unique solution.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -81,6 +81,17 @@ def _column_sums(rows: DataFrame, widths: dict, squares: bool) -> dict:
     return {models[i].group: (n, total) for i, (n, _, total) in found.items()}
 
 
+def _standard(rows: DataFrame, widths: dict) -> tuple[dict, dict, dict]:
+    """Means and standard deviations of each group's features and label, and its number of rows."""
+    sums = _column_sums(rows, widths, squares=False)
+    centers = {g: total / n for g, (n, total) in sums.items()}
+    centred = _scaled(rows, centers, {g: np.ones(p + 1) for g, p in widths.items()})
+    spread = {g: np.sqrt(total / n) for g, (n, total) in _column_sums(centred, widths, squares=True).items()}
+    # What rounding leaves of a constant isn't spread.
+    scales = {g: np.where(s > 1e-12 * np.abs(centers[g]), s, np.inf) for g, s in spread.items()}
+    return centers, scales, {g: n for g, (n, _) in sums.items()}
+
+
 def fit_wide(rows: DataFrame, tol: float = 1e-10, max_iter: int = 1000) -> list[WideFit]:
     """Fit ``label`` on ``features`` with an intercept for every ``group`` of ``rows``, all in the same passes.
 
@@ -93,12 +104,7 @@ def fit_wide(rows: DataFrame, tol: float = 1e-10, max_iter: int = 1000) -> list[
     if not widths:
         return []
     with _small_batches(rows.sparkSession, max(widths.values()) + 1):
-        sums = _column_sums(rows, widths, squares=False)
-        centers = {g: total / n for g, (n, total) in sums.items()}
-        centred = _scaled(rows, centers, {g: np.ones(p + 1) for g, p in widths.items()})
-        spread = {g: np.sqrt(total / n) for g, (n, total) in _column_sums(centred, widths, squares=True).items()}
-        # What rounding leaves of a constant isn't spread.
-        scales = {g: np.where(s > 1e-12 * np.abs(centers[g]), s, np.inf) for g, s in spread.items()}
+        centers, scales, sums = _standard(rows, widths)
         ready = _scaled(rows, centers, scales).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             solved = _conjugate_gradients(ready, widths, tol, max_iter)
@@ -106,7 +112,7 @@ def fit_wide(rows: DataFrame, tol: float = 1e-10, max_iter: int = 1000) -> list[
             ready.unpersist()
     out = []
     for g, (w, sse, iterations, converged) in solved.items():
-        scale, n = scales[g], sums[g][0]
+        scale, n = scales[g], sums[g]
         unit = 0.0 if np.isinf(scale[-1]) else scale[-1]
         slopes = w * unit / scale[:-1]
         intercept = centers[g][-1] - slopes @ centers[g][:-1]
@@ -114,13 +120,16 @@ def fit_wide(rows: DataFrame, tol: float = 1e-10, max_iter: int = 1000) -> list[
     return out
 
 
-def _conjugate_gradients(rows: DataFrame, widths: dict, tol: float, max_iter: int) -> dict:
-    """``group -> (weights, squared error, iterations, converged)`` for centred and scaled rows."""
+def _conjugate_gradients(
+    rows: DataFrame, widths: dict, tol: float, max_iter: int, penalties: dict | None = None, expand: Callable | None = None,
+) -> dict:
+    """``group -> (weights, squared error, iterations, converged)``; ``penalties`` times the squared weights are added to the error."""
     models = {i: GdModel((g,), g, 0.0, np.zeros(p)) for i, (g, p) in enumerate(widths.items())}
+    extra = {i: penalties[m.group] if penalties else 0.0 for i, m in models.items()}
     tasks = task_count(rows)
 
     def products(at: dict[int, np.ndarray]) -> dict:
-        return gradient_pass(rows, {i: GdModel(models[i].key, models[i].group, 0.0, v) for i, v in at.items()}, tasks)
+        return gradient_pass(rows, {i: GdModel(models[i].key, models[i].group, 0.0, v) for i, v in at.items()}, tasks, expand)
 
     start = {i: -grad for i, (_, _, grad) in products({i: m.weights for i, m in models.items()}).items()}
     left = {i: b.copy() for i, b in start.items()}
@@ -129,7 +138,7 @@ def _conjugate_gradients(rows: DataFrame, widths: dict, tol: float, max_iter: in
     while live:
         for i, (_, _, grad) in products({i: towards[i] for i in live}).items():
             m, p, r = models[i], towards[i], left[i]
-            curved = grad + start[i]
+            curved = grad + start[i] + extra[i] * p
             step = (r @ r) / (p @ curved)
             m.weights = m.weights + step * p
             left[i] = r - step * curved
@@ -139,3 +148,38 @@ def _conjugate_gradients(rows: DataFrame, widths: dict, tol: float, max_iter: in
         live = {i for i in live if not models[i].done and models[i].t < max_iter}
     last = products({i: m.weights for i, m in models.items()})
     return {m.group: (m.weights, last[i][1], m.t, m.done or m.t == 0) for i, m in models.items()}
+
+
+def with_products(x: np.ndarray) -> np.ndarray:
+    """A column of ones, the columns of ``x``, and the products of all pairs of them, squares included."""
+    i, j = np.triu_indices(x.shape[1])
+    return np.hstack([np.ones((len(x), 1)), x, x[:, i] * x[:, j]])
+
+
+def fit_interactions(rows: DataFrame, penalty: float = 0.1, tol: float = 1e-10, max_iter: int = 5000) -> list[WideFit]:
+    """Fit ``label`` on standardised features and their pairwise products, for every ``group`` of ``rows``.
+
+    ``penalty`` times the number of rows times the squared coefficients, but for the intercept, is added to
+    the squared error, so that one solution exists however few rows there are. The products are made
+    anew in every pass and never stored. Coefficients are in order of ``with_products``.
+    """
+    rows = rows.select("group", F.col("features").cast("array<double>").alias("features"), F.col("label").cast("double").alias("label"))
+    widths = {r["group"]: r["p"] for r in rows.groupBy("group").agg(F.max(F.size("features")).alias("p")).collect()}
+    if not widths:
+        return []
+    with _small_batches(rows.sparkSession, max(widths.values()) + 1):
+        centers, scales, sums = _standard(rows, widths)
+        for g in widths:
+            scales[g][-1] = 1.0
+        ready = _scaled(rows, centers, scales).persist(StorageLevel.MEMORY_AND_DISK)
+        wide = {g: 1 + p + p * (p + 1) // 2 for g, p in widths.items()}
+        penalties = {g: np.append(0.0, np.full(q - 1, penalty * sums[g])) for g, q in wide.items()}
+        try:
+            solved = _conjugate_gradients(ready, wide, tol, max_iter, penalties, with_products)
+        finally:
+            ready.unpersist()
+    out = []
+    for g, (w, sse, iterations, converged) in solved.items():
+        w[0] += centers[g][-1]
+        out.append(WideFit(g, sums[g], w, sse, float("nan"), iterations, converged))
+    return out
