@@ -470,6 +470,38 @@ def kmeans_assign_new_points(
     return labeled.select("set_id", "point_id", "cluster", "distance")
 
 
+def point_codebook(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_center_rows: int = MAX_CENTER_ROWS) -> DataFrame:
+    """Each valid point's code in a codebook of about the square root of n centers per data set, and its squared error.
+
+    K-means starts from the points with the smallest ids. The codebooks are written to
+    ``out_dir/codebook``; with more than ``max_center_rows`` centers they never pass through the driver.
+    """
+    out_dir = out_dir or new_output_dir(spark, "point_codebook")
+    points = write_table(_table_points(spark, data_dir), f"{out_dir}/points")
+    sizes = points.groupBy("group").agg(F.ceil(F.sqrt(F.count("*"))).alias("k"))
+    place = F.row_number().over(Window.partitionBy("group").orderBy("id"))
+    # No set has more centers than the largest one, which lets each task keep its first points only.
+    largest = sizes.agg(F.max("k")).first()[0] or 0
+    first = points.withColumn("place", place).where(F.col("place") <= largest).join(sizes, "group").where("place <= k")
+    starts = write_table(first.select(
+        F.col("group").alias("run"), "group", (F.col("place") - 1).cast("int").alias("cluster"), F.col("features").alias("center")), f"{out_dir}/starts")
+    if starts.count() > max_center_rows:
+        fitted = fit_center_table(points, starts, TOL, MAX_ITER, RETIRE).select("run", "group", "cluster", "center")
+    else:
+        given: dict[int, list] = {}
+        for r in sorted(starts.collect(), key=lambda r: (r["run"], r["cluster"])):
+            given.setdefault(r["run"], []).append(np.asarray(r["center"]))
+        runs = [KMeansRun(run=g, group=g, centers=centers) for g, centers in given.items()]
+        with cached_points(points.select("group", "features")) as cached:
+            fit_runs(cached, runs, {g: len(centers[0]) for g, centers in given.items()}, TOL, MAX_ITER, RETIRE, persist=False)
+        rows = [(r.run, r.group, c, as_list(center)) for r in runs for c, center in enumerate(r.centers)]
+        fitted = spark.createDataFrame(rows, "run bigint, group bigint, cluster int, center array<double>")
+    codebook = write_table(fitted, f"{out_dir}/codebook")
+    near = nearest_centers(points, codebook)
+    return near.select(
+        F.col("id").alias("point_id"), F.col("run").alias("dataset_id"), F.col("cluster").alias("code"), (F.col("distance") * F.col("distance")).alias("squared_error"))
+
+
 def embedding_kmeans_first_four(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Four clusters of the 64-dimensional embeddings, started from the four first vectors."""
     rows = embedding_rows(spark, data_dir)
