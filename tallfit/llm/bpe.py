@@ -30,7 +30,8 @@ from tallfit.llm.batches import add_columns, utf8
 # The vocabulary's own way to cut lower-cased text into words, digits and runs of symbols.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
-CACHE_CHUNKS = 150_000
+CACHE_BYTES = 32 << 20
+ENTRY_BYTES = 200  # what an entry takes besides its text and ids
 
 
 def byte_symbols() -> list[str]:
@@ -70,6 +71,7 @@ class PairEncoder:
             tokens[i] = token
         self.tokens = pa.array(tokens, pa.string())
         self.cache: dict[str, bytes] = {}
+        self.cached = 0
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair; -1 if no merge joins it."""
@@ -167,8 +169,6 @@ class PairEncoder:
         split = pc.ascii_split_whitespace(texts)
         chunks = split.flatten().dictionary_encode()
         distinct = chunks.dictionary.to_pylist()
-        if len(self.cache) > CACHE_CHUNKS:
-            self.cache.clear()
         if new := [c for c in distinct if c not in self.cache]:
             collecting = gc.isenabled()
             gc.disable()  # the many small lists hold no cycles
@@ -178,6 +178,10 @@ class PairEncoder:
                 if collecting:
                     gc.enable()
         known = [self.cache[c] for c in distinct]
+        self.cached += sum(len(c) + len(self.cache[c]) + ENTRY_BYTES for c in new)
+        if self.cached > CACHE_BYTES:
+            self.cache.clear()
+            self.cached = 0
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
         ids = np.frombuffer(b"".join(known), "<u4").astype(np.int32)
         index = chunks.indices.to_numpy()

@@ -53,12 +53,12 @@ def presence(column: pa.Array) -> np.ndarray:
 def fit(labeled: DataFrame, per_language: int = 300, n_landmarks: int = 128, ridge: float = 1e-2) -> LanguageModel:
     """Fit on the columns ``text`` and ``lang`` of ``labeled``; rows with nulls are left out.
 
-    The fit uses about ``per_language`` rows of each language, chosen by a hash of the row: a
+    The fit uses about ``per_language`` different texts of each language, chosen by their hash: a
     bounded sample, which is all that reaches the driver. Without labeled rows the model knows
     no language and calls every text ``und``.
     """
     rows = labeled.select("text", "lang").where("text is not null and lang is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
         return LanguageModel([], np.zeros((len(LENGTHS) << BUCKET_BITS, 0), np.float32), np.zeros((0, 0), np.float32))
     languages = sorted(counts)
