@@ -470,6 +470,27 @@ def kmeans_assign_new_points(
     return labeled.select("set_id", "point_id", "cluster", "distance")
 
 
+def fit_starts(points: DataFrame, starts: DataFrame, max_center_rows: int = MAX_CENTER_ROWS) -> DataFrame:
+    """K-means of ``points`` (``group, id, features``) from the centers in ``starts`` (``run, group, cluster, center``).
+
+    Returns what ``fit_center_table`` does. Up to ``max_center_rows`` centers are kept on the driver.
+    """
+    if starts.count() > max_center_rows:
+        return fit_center_table(points, starts, TOL, MAX_ITER, RETIRE)
+    given: dict[tuple, list] = {}
+    for r in sorted(starts.collect(), key=lambda r: (r["run"], r["cluster"])):
+        given.setdefault((r["run"], r["group"]), []).append(np.asarray(r["center"]))
+    runs = [KMeansRun(run=run, group=g, centers=centers) for (run, g), centers in given.items()]
+    with cached_points(points.select("group", "features")) as cached:
+        fit_runs(cached, runs, {r.group: len(r.centers[0]) for r in runs}, TOL, MAX_ITER, RETIRE, persist=False)
+    rows = [
+        (r.run, r.group, c, int(r.counts[c]), as_list(r.centers[c]), as_list(r.start_centers[c]), int(r.t), bool(r.converged))
+        for r in runs for c in range(len(r.centers))
+    ]
+    return points.sparkSession.createDataFrame(
+        rows, "run bigint, group bigint, cluster int, n bigint, center array<double>, start array<double>, iterations int, converged boolean")
+
+
 def point_codebook(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_center_rows: int = MAX_CENTER_ROWS) -> DataFrame:
     """Each valid point's code in a codebook of about the square root of n centers per data set, and its squared error.
 
@@ -485,17 +506,7 @@ def point_codebook(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     first = points.withColumn("place", place).where(F.col("place") <= largest).join(sizes, "group").where("place <= k")
     starts = write_table(first.select(
         F.col("group").alias("run"), "group", (F.col("place") - 1).cast("int").alias("cluster"), F.col("features").alias("center")), f"{out_dir}/starts")
-    if starts.count() > max_center_rows:
-        fitted = fit_center_table(points, starts, TOL, MAX_ITER, RETIRE).select("run", "group", "cluster", "center")
-    else:
-        given: dict[int, list] = {}
-        for r in sorted(starts.collect(), key=lambda r: (r["run"], r["cluster"])):
-            given.setdefault(r["run"], []).append(np.asarray(r["center"]))
-        runs = [KMeansRun(run=g, group=g, centers=centers) for g, centers in given.items()]
-        with cached_points(points.select("group", "features")) as cached:
-            fit_runs(cached, runs, {g: len(centers[0]) for g, centers in given.items()}, TOL, MAX_ITER, RETIRE, persist=False)
-        rows = [(r.run, r.group, c, as_list(center)) for r in runs for c, center in enumerate(r.centers)]
-        fitted = spark.createDataFrame(rows, "run bigint, group bigint, cluster int, center array<double>")
+    fitted = fit_starts(points, starts, max_center_rows).select("run", "group", "cluster", "center")
     codebook = write_table(fitted, f"{out_dir}/codebook")
     near = nearest_centers(points, codebook)
     return near.select(

@@ -63,6 +63,33 @@ def test_requested_points_and_their_files(spark, sf0001, work_dir):
             assert sorted(lines) == sorted(p["line"] for p in points[:n])
 
 
+def test_generated_files_are_clustered_from_their_centers(spark, sf0001, work_dir):
+    found: dict = {}
+    for r in binary_files.generate_and_cluster_files(spark, sf0001, work_dir).collect():
+        found.setdefault(r["request_id"], {})[r["cluster"]] = r
+    points: dict = {}
+    for r in spark.read.parquet(f"{work_dir}/rows").orderBy("point_index").collect():
+        points.setdefault(r["request_id"], []).append(r["features"])
+    requests = {r["request_id"]: r for r in spark.read.parquet(f"{sf0001}/point_requests.parquet").collect()}
+    assert found.keys() == {i for i, q in requests.items() if q["n"] and q["k"]}
+    for i, clusters in found.items():
+        x, q = np.array(points[i]), requests[i]
+        centers = x[: q["k"]]
+        for t in range(1, 101):
+            label = np.where(np.isnan(d := np.sqrt(((x[:, None] - centers) ** 2).sum(axis=2))), np.inf, d).argmin(axis=1)
+            new = np.array([x[label == c].mean(axis=0) if (label == c).any() else np.full(x.shape[1], np.nan) for c in range(len(centers))])
+            moved = np.nanmax(np.sqrt(((new - centers) ** 2).sum(axis=1)))
+            centers = new
+            if moved <= 1e-6:
+                break
+        assert len(clusters) == len(centers) and sum(r["n"] for r in clusters.values()) == q["n"]
+        for c, r in clusters.items():
+            assert (r["n"], r["iterations"], r["dataset_id"]) == ((label == c).sum(), t, q["dataset_id"])
+            assert np.isnan(centers[c]).all() if r["center"] is None else r["center"] == pytest.approx(list(centers[c]))
+        lines = sorted((r[0].split("\t") for r in spark.read.text(f"{work_dir}/assignments/request_id={i}").collect()), key=lambda v: int(v[0]))
+        assert [int(v[-1]) for v in lines] == label.tolist() and [float(v) for v in lines[-1][1:-1]] == list(x[-1])
+
+
 def test_unwritable_schemes_fail_before_any_work(spark):
     assert _writable(spark, "/tmp/x") == "file:///tmp/x"
     with pytest.raises(Exception, match="nowhere"):
