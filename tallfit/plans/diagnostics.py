@@ -11,7 +11,7 @@ from tallfit.operators.diagnostics import collinearity, influence
 from tallfit.operators.joins import bounded_broadcast
 from tallfit.operators.kmeans import RETIRE, KMeansRun, fit_runs
 from tallfit.operators.ols import OK, coefficient_rows, ols_models, predict
-from tallfit.plans.clustering import MAX_ITER, TOL, cached_points, final_centers_frame
+from tallfit.plans.clustering import MAX_ITER, TOL, final_centers_frame
 from tallfit.plans.features import ingest_feature_lines
 from tallfit.session import new_output_dir
 from tallfit.sources.outputs import write_table
@@ -56,8 +56,7 @@ def segmented_regression(spark: SparkSession, data_dir: str, out_dir: str | None
     for r in sorted(first.collect(), key=lambda r: (r["dataset_id"], r["place"])):
         starts.setdefault(r["dataset_id"], []).append(np.asarray(r["features"]))
     runs = [KMeansRun(run=d, group=d, centers=c) for d, c in starts.items() if len(c) == segments]
-    with cached_points(records.select(F.col("dataset_id").alias("group"), "features")) as cached:
-        fit_runs(cached, runs, {r.group: len(r.centers[0]) for r in runs}, TOL, MAX_ITER, RETIRE, persist=False)
+    fit_runs(records.select(F.col("dataset_id").alias("group"), "features"), runs, {r.group: len(r.centers[0]) for r in runs}, TOL, MAX_ITER, RETIRE)
     centers = bounded_broadcast(final_centers_frame(spark, runs).drop("set_id"))
     near = nearest_index(center_distances(F.col("features"), F.col("centers")))
     cut = write_table(records.join(centers, "dataset_id").withColumn("segment", near).drop("centers"), f"{out_dir}/segments")

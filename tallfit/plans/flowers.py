@@ -61,7 +61,7 @@ def best_restarts(spark: SparkSession, vectors: DataFrame, ks, n_runs: int = 10)
     with cached_points(vectors.select("line_id", "features")) as cached:
         runs = _restart_runs(spark, cached, ks, n_runs)
         view = cached.select(F.lit(0).alias("group"), "features")
-        fit_runs(view, runs, {0: 4}, RESTART_TOL, MAX_ITER, KEEP, persist=False)
+        fit_runs(view, runs, {0: 4}, RESTART_TOL, MAX_ITER, KEEP)
         evaluate(view, runs, {0: 4})
     best: dict = {}
     for r in runs:

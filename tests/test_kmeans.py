@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallfit.operators.kmeans import KEEP, RETIRE, KMeansRun, evaluate, fit_runs
+from tallfit.operators import kmeans
+from tallfit.operators.kmeans import KEEP, RETIRE, KMeansRun, evaluate, fit_runs, nearest, pack_points
 from tallfit.plans import clustering, flowers
 
 
@@ -157,3 +158,35 @@ def test_online_update_with_one_batch_is_one_lloyd_step(spark, sf001):
         assert r["weight"] == s["n"]
         if s["n"] > 0:
             assert r["center"] == pytest.approx(s["center"], rel=1e-9)
+
+
+@pytest.mark.parametrize("kind", ["spread", "tied", "offset", "tiny", "huge"])
+def test_nearest_of_many_centers_is_exact(kind):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 4))
+    x = {"spread": x, "tied": np.round(x), "offset": x + 1e9, "tiny": x * 1e-170, "huge": x * 1e170}[kind]
+    centers, live = x[rng.integers(0, 300, 200)], rng.random(200) > 0.1
+    label, squared = nearest(x, centers, live)
+    with np.errstate(over="ignore"):
+        exact = sum((x[:, None, j] - centers[None, :, j]) ** 2 for j in range(4))
+    ranked = np.where(live, np.sqrt(exact), np.nan)
+    first = [np.flatnonzero(row == np.nanmin(row))[0] for row in ranked]
+    assert label.tolist() == first and squared.tolist() == exact[np.arange(300), first].tolist()
+
+
+def test_iterations_read_few_rows_for_many_points(spark):
+    rows = [(g, [float(i), float(g)]) for i in range(5000) for g in (1, 2)]
+    packed = pack_points(spark.createDataFrame(rows, "group bigint, features array<double>").coalesce(1)).collect()
+    assert len(packed) == 4
+    found = sorted((r["group"], v.tolist()) for r in packed for v in np.frombuffer(r["features"]).reshape(-1, r["width"]))
+    assert found == sorted(rows)
+
+
+def test_partial_sums_merged_before_the_driver_are_the_same(spark, monkeypatch):
+    x = np.random.default_rng(4).normal(size=(3000, 2))
+    runs = [_run(x[:700]), _run(x[:700])]
+    fit_runs(_points(spark, x.tolist(), parts=3), runs[:1], {0: 2}, max_iter=3)
+    monkeypatch.setattr(kmeans, "_DIRECT_VALUES", 0)
+    fit_runs(_points(spark, x.tolist(), parts=3), runs[1:], {0: 2}, max_iter=3)
+    assert runs[0].counts == runs[1].counts and sum(runs[0].counts) == 3000
+    assert np.allclose([c for c in runs[0].centers if c is not None], [c for c in runs[1].centers if c is not None])
