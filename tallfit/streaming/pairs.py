@@ -92,8 +92,8 @@ def read_pair_fit(spark: SparkSession, work_dir: str) -> DataFrame:
 def stream_pair_fit(spark: SparkSession, data_dir: str, work_dir: str | None = None, n_files: int = 6) -> DataFrame:
     """Running simple regression per stream, read as a stream of arrival files.
 
-    The readings are landed in arrival order (``received_at``) as ``n_files`` files
-    and consumed one file per micro-batch; after each batch the fit table covers
+    The readings are landed in arrival order (``received_at``) as ``n_files`` ranges
+    and consumed one range per micro-batch; after each batch the fit table covers
     exactly the readings read so far. Returns the fits after the last batch.
     """
     work_dir = work_dir or new_output_dir(spark, "stream_pair_fit")
@@ -177,7 +177,7 @@ def stream_windowed_fit(spark: SparkSession, data_dir: str, work_dir: str | None
 def _windowed_fit_query(spark: SparkSession, schema, landing: str, work_dir: str):
     """Take in all readings that have landed since the last run as one micro-batch."""
     rows = _window_rows(
-        stream_source(spark, schema, landing, files_per_batch=None).withWatermark("observed_at", OLDEST_ON_ARRIVAL)
+        stream_source(spark, schema, landing, all_at_once=True).withWatermark("observed_at", OLDEST_ON_ARRIVAL)
         .dropDuplicates(["obs_id"])
     )
     kept = rows.where(F.col("on_time") & F.col("x").isNotNull() & F.col("y").isNotNull())

@@ -2,13 +2,14 @@
 
 A table kept in arrival order can be replayed through Structured Streaming by
 writing it as a sequence of files, each holding a consecutive range of arrival
-times. The file source then picks them up one (or a few) per micro-batch, in order.
-Rows are written unchanged.
+times. The file source then picks up one range per micro-batch, in order, however many
+files hold it. Rows are written unchanged.
 """
 
 from __future__ import annotations
 
 import time
+from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,9 +66,15 @@ def stop_after_batches(query, batches: int) -> None:
     query.stop()
 
 
-def stream_source(spark: SparkSession, schema, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Read the landed folders as a stream, ``files_per_batch`` files per micro-batch or all that are there."""
+def stream_source(spark: SparkSession, schema, landing_dir: str, all_at_once: bool = False) -> DataFrame:
+    """Read the landed folders as a stream, about one folder per micro-batch or all that are there.
+
+    Large folders hold many files, one from each task that wrote them. A micro-batch takes as many files
+    as the fullest folder has, so the number of micro-batches doesn't grow with the data.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not all_at_once:
+        landed = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing_dir).inputFiles()
+        folders = Counter(file.rsplit("/", 1)[0] for file in landed)
+        reader = reader.option("maxFilesPerTrigger", max(folders.values(), default=1))
     return reader.parquet(landing_dir)
