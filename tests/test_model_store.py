@@ -94,3 +94,11 @@ def test_unwritable_schemes_fail_before_any_work(spark):
     assert _writable(spark, "/tmp/x") == "file:///tmp/x"
     with pytest.raises(Exception, match="nowhere"):
         _writable(spark, "nowhere://bucket/x")
+
+
+def test_one_large_request_is_generated_by_several_tasks(spark, work_dir):
+    columns = "request_id bigint, dataset_id bigint, n bigint, dim int, k int, seed bigint, big_endian boolean"
+    spark.createDataFrame([(1, 1, 200_000, 1, 2, 7, True)], columns).write.parquet(f"{work_dir}/point_requests.parquet")
+    rows = binary_files.generate_requested_points(spark, work_dir, f"{work_dir}/out")
+    assert rows.count() == 200_000
+    assert len(rows.inputFiles()) > 2
