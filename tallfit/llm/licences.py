@@ -1,8 +1,8 @@
 """Licence notices in text, line by line and sentence by sentence.
 
 A multinomial logistic regression over words and word pairs tells licence families apart, with one
-more class for everything else. It is trained on the notices below and on a sample of ordinary
-passages; the least confidence it needs is set on ordinary passages that it hasn't seen. A
+more class for everything else. It is trained on the notices below and on half of all ordinary
+passages; the least confidence it needs is set on the other half, which it hasn't seen. A
 prediction stands only if the passage holds most words of one of the family's notices.
 
 Passages are single lines, and sentences, which may run over several lines.
@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from tallfit.session import new_output_dir
 
 OTHER = "unknown"
 
+NOTICE_WEIGHT = 20.0
+
 # Usual short notices of each family, the sentences of its standard text that tell it from other
 # families, and ordinary sentences that use the same words.
 NOTICES = {
@@ -101,13 +103,15 @@ NOTICES = {
 
 
 def words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^a-z0-9.]+|\.(?=\s|$)"), lambda w: w != "")
+    # All but letters, digits and full stops: Java matches these ranges far faster than [^a-z0-9.].
+    return F.filter(F.split(F.lower(text), r"[\x00-\x2D/:-`{-\x{10FFFF}]+|\.(?=\s|$)"), lambda w: w != "")
 
 
 def _grams(text: Column) -> Column:
     """Words and pairs of neighbouring words."""
-    one = words(text)
-    return F.concat(one, F.zip_with(F.slice(one, 1, F.greatest(F.size(one) - 1, F.lit(0))), F.slice(one, 2, F.size(one)), lambda a, b: F.concat_ws(" ", a, b)))
+    # As the element of an array, the words are made once for all their uses.
+    pairs = lambda one: F.zip_with(F.slice(one, 1, F.greatest(F.size(one) - 1, F.lit(0))), F.slice(one, 2, F.size(one)), lambda a, b: F.concat_ws(" ", a, b))
+    return F.transform(F.array(words(text)), lambda one: F.concat(one, pairs(one)))[0]
 
 
 def notices(spark: SparkSession) -> DataFrame:
@@ -157,28 +161,32 @@ def passages(docs: DataFrame) -> DataFrame:
     return rows.where(F.trim("text") != "")
 
 
-def fit(known: DataFrame, ordinary: DataFrame, max_ordinary: int = 2000) -> tuple[PipelineModel, float]:
-    """The classifier and the least confidence of a prediction.
+def fit(known: DataFrame, ordinary: DataFrame) -> tuple[PipelineModel, float]:
+    """The classifier and the least confidence of a prediction, from all passages of ``ordinary``.
 
-    ``known`` are the notices. ``max_ordinary`` texts of ``ordinary``, chosen by a hash, are examples
-    of the unknown class; as many others calibrate the confidence, so that about one in a thousand
-    ordinary passages at most would pass.
+    ``known`` are the notices; their words and word pairs are the features. A hash of its text makes each
+    ordinary passage either an example of the unknown class or one of those that calibrate the confidence,
+    so that about one in a thousand would pass. However many examples there are, together they weigh
+    no more than ten notices.
     """
-    other = float(list(NOTICES).index(OTHER))
-    ordinary = ordinary.select("text").orderBy(F.xxhash64("text"), "text").limit(2 * max_ordinary)
-    ordinary = ordinary.select(_grams(F.col("text")).alias("grams"), F.lit(other).alias("class"), F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2)).alias("part"))
-    samples = known.select(_grams(F.col("notice")).alias("grams"), "class", F.lit(20.0).alias("weight"))
-    # Both parts are small; written once and read as one partition, no pass of the training rereads the corpus.
-    path = new_output_dir(known.sparkSession, "ordinary-passages")
-    ordinary.write.parquet(f"{path}/grams")
-    ordinary = known.sparkSession.read.schema(ordinary.schema).parquet(f"{path}/grams").coalesce(1)
-    samples = samples.union(ordinary.where("part = 0").select("grams", "class", F.lit(0.1))).coalesce(1)
-    table = HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 12, binary=True)
+    spark, other = known.sparkSession, float(list(NOTICES).index(OTHER))
+    samples = known.select(_grams(F.col("notice")).alias("grams"), "class", F.lit(NOTICE_WEIGHT).alias("weight"))
+    vocabulary = samples.select(F.explode("grams").alias("gram")).distinct().orderBy("gram").collect()
+    table = CountVectorizerModel.from_vocabulary([row["gram"] for row in vocabulary], inputCol="grams", outputCol="features")
+    table.setBinary(True).setMinTF(1.0)
+    # Written once, so no pass of the training reads the texts again.
+    path = new_output_dir(spark, "ordinary-passages")
+    part = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2)).alias("part")
+    made = table.transform(ordinary.select(_grams(F.col("text")).alias("grams"), part)).select("features", "part")
+    made.write.parquet(f"{path}/features")
+    ordinary = spark.read.schema(made.schema).parquet(f"{path}/features")
+    examples = ordinary.where("part = 0")
+    weight = min(0.1, 10 * NOTICE_WEIGHT / max(examples.count(), 1))
     model = LogisticRegression(labelCol="class", weightCol="weight", regParam=1e-3, maxIter=30)
-    fitted = Pipeline(stages=[table, model]).fit(samples)
+    fitted = model.fit(table.transform(samples).select("features", "class", "weight").union(examples.select("features", F.lit(other), F.lit(weight))))
     unseen = fitted.transform(ordinary.where("part = 1")).select((1 - vector_to_array("probability")[int(other)]).alias("p"))
-    worst = unseen.agg(F.percentile_approx("p", 0.999)).first()[0]
-    return fitted, max(0.5, worst or 0.0)
+    worst = unseen.agg(F.percentile_approx("p", 0.999, 100_000)).first()[0]
+    return PipelineModel([table, fitted]), max(0.5, worst or 0.0)
 
 
 def licence_notices(docs: DataFrame, least_match: float = 0.75) -> DataFrame:
