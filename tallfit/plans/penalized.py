@@ -39,7 +39,8 @@ def _choose_penalty(frame: pd.DataFrame) -> pd.DataFrame:
     """The cross-validated fit of one data set from the factors of its folds; no line is read again."""
     folds = {fold: merge_factors(part) for fold, part in frame.groupby("fold")}
     if len(folds) < 2:
-        return pd.DataFrame({"source": [], "dataset_id": [], "coefficients": [], "penalty": [], "n": [], "cv_mse": []})
+        # Empty columns of numbers can't be turned into lists.
+        return pd.DataFrame(columns=["source", "dataset_id", "coefficients", "penalty", "n", "cv_mse"], dtype=object)
     errors = np.zeros(len(PENALTIES))
     for fold, (held_out, _, _) in folds.items():
         r, n, _ = merge_factors(frame[frame["fold"] != fold])
