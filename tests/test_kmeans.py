@@ -190,3 +190,49 @@ def test_partial_sums_merged_before_the_driver_are_the_same(spark, monkeypatch):
     fit_runs(_points(spark, x.tolist(), parts=3), runs[1:], {0: 2}, max_iter=3)
     assert runs[0].counts == runs[1].counts and sum(runs[0].counts) == 3000
     assert np.allclose([c for c in runs[0].centers if c is not None], [c for c in runs[1].centers if c is not None])
+
+
+@pytest.mark.parametrize("kind", ["spread", "tied", "offset", "tiny", "huge"])
+def test_runs_labeled_together_are_exact(kind):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(5000, 3))
+    x = {"spread": x, "tied": np.round(x), "offset": x + 1e9, "tiny": x * 1e-170, "huge": x * 1e160}[kind]
+    runs = [(run, x[rng.integers(0, 5000, 4 + run)], np.arange(4 + run) != 1) for run in range(3)]
+    acc = {run: np.zeros((6, len(centers))) for run, centers, _ in runs}
+    kmeans._SharedProduct(runs).add(acc, x, errors=True)
+    for run, centers, live in runs:
+        with np.errstate(over="ignore"):
+            exact = sum((x[:, None, j] - centers[None, :, j]) ** 2 for j in range(3))
+        label = np.where(live, np.sqrt(exact), np.nan)
+        label = np.array([np.flatnonzero(row == np.nanmin(row))[0] for row in label])
+        own = exact[np.arange(5000), label]
+        want = [np.bincount(label, weights=w, minlength=len(centers)) for w in (None, own, np.sqrt(own), *x.T)]
+        assert acc[run][0].tolist() == want[0].tolist()
+        assert np.allclose(acc[run], want, rtol=1e-9, atol=1e-9 * np.abs(x).max())
+
+
+def test_iterations_start_no_more_tasks_than_cores(spark, monkeypatch):
+    used = []
+    stats = kmeans.run_stats
+
+    def counted(points, *args):
+        used.append(points.rdd.getNumPartitions())
+        return stats(points, *args)
+
+    monkeypatch.setattr(kmeans, "run_stats", counted)
+    run = _run([0.0, 50.0])
+    fit_runs(_points(spark, range(100), parts=40), [run], {0: 1}, max_iter=2)
+    assert sum(run.counts) == 100
+    assert len(used) == 2 and max(used) <= spark.sparkContext.defaultParallelism
+
+
+def test_runs_with_the_same_clusters_in_another_order_tie(spark):
+    rng = np.random.default_rng(8)
+    x = np.vstack([rng.normal(loc=m, size=(60, 2)) for m in (0, 11, 23, 37, 52)])
+    orders = [rng.permutation(5) for _ in range(12)]
+    runs = [KMeansRun(run=i, group=0, centers=list(x[order * 60])) for i, order in enumerate(orders)]
+    pts = _points(spark, x.tolist(), parts=3).cache()
+    fit_runs(pts, runs, {0: 2}, errors=False)
+    evaluate(pts, runs, {0: 2})
+    pts.unpersist()
+    assert len({r.sse for r in runs}) == 1 and len({r.sum_distance for r in runs}) == 1
