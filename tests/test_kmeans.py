@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallfit.operators import kmeans
-from tallfit.operators.kmeans import KEEP, RETIRE, KMeansRun, evaluate, fit_runs, nearest, pack_points
+from tallfit.operators.kmeans import KEEP, RETIRE, KMeansRun, evaluate, fit_runs, label_packed, nearest, pack_points
 from tallfit.plans import clustering, flowers
 
 
@@ -236,3 +236,30 @@ def test_runs_with_the_same_clusters_in_another_order_tie(spark):
     evaluate(pts, runs, {0: 2})
     pts.unpersist()
     assert len({r.sse for r in runs}) == 1 and len({r.sum_distance for r in runs}) == 1
+
+
+def test_points_packed_once_serve_iterations_and_labels(spark):
+    rng = np.random.default_rng(9)
+    x = {g: rng.integers(0, 30, size=(5000, width)).astype(float) for g, width in ((1, 2), (2, 3))}
+    rows = [(g, None if i == 7 else 10 * i + g, v.tolist()) for i in range(5000) for g, v in ((1, x[1][i]), (2, x[2][i]))]
+    packed = pack_points(spark.createDataFrame(rows, "group bigint, id bigint, features array<double>").repartition(3)).cache()
+    runs = [KMeansRun(run=k, group=g, centers=list(x[g][:k])) for k, g in ((3, 1), (5, 2), (30, 2))]
+    plain = [KMeansRun(run=r.run, group=r.group, centers=r.centers) for r in runs]
+    fit_runs(packed, runs, {1: 2, 2: 3}, max_iter=3)
+    assert packed.is_cached
+    fit_runs(spark.createDataFrame([(g, v) for g, _, v in rows], "group bigint, features array<double>"), plain, {1: 2, 2: 3}, max_iter=3)
+    assert [r.counts for r in runs] == [r.counts for r in plain]
+    runs[0].centers[1] = None
+    lost = KMeansRun(run=99, group=1, centers=[None, None])
+    got = {(r["run"], r["id"]): (r["cluster"], r["distance"]) for r in label_packed(packed, [*runs, lost]).collect()}
+    packed.unpersist()
+    want = {}
+    for r in [*runs, lost]:
+        for g, i, v in rows:
+            if g == r.group:
+                dist = [None if c is None else sum((a - b) ** 2 for a, b in zip(v, c.tolist())) ** 0.5 for c in r.centers]
+                near = min((d for d in dist if d is not None), default=None)
+                want[r.run, i] = (None if near is None else dist.index(near), near)
+    assert got.keys() == want.keys()
+    assert all(got[key][0] == cluster for key, (cluster, _) in want.items())
+    assert all(got[key][1] == (near if near is None else pytest.approx(near, rel=1e-12)) for key, (_, near) in want.items())
